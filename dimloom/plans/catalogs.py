@@ -46,13 +46,16 @@ def conform_tagged_lines(tagged: DataFrame, window: LoadWindow | None) -> DataFr
 
     The date is parsed, rows outside ``window`` (and unparsable dates) are dropped, the
     code is normalised and the modification time copies the creation time. Labels are
-    kept exactly as written. ``window=None`` keeps every row, unparsable dates included.
+    kept exactly as written, except that an empty label is missing, just as the CSV
+    reader reads an empty field, so lines give the same rows whether they come from the
+    files or from a landing table. ``window=None`` keeps every row, unparsable dates
+    included.
     """
     parsed = tagged.withColumn("_parsed", parse_timestamp(S.CATALOG_CREATED))
     if window is not None:
         parsed = parsed.where(window.contains("_parsed"))
     return parsed.select(
-        F.col(S.CATALOG_LABEL).alias(S.DESC),
+        F.when(F.col(S.CATALOG_LABEL) != "", F.col(S.CATALOG_LABEL)).alias(S.DESC),
         normalise_code(S.CATALOG_CODE).alias(S.CODE),
         F.col("_parsed").alias(S.CREATED),
         F.col(S.GROUP).cast("int").alias(S.GROUP),

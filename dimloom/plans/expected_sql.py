@@ -37,7 +37,7 @@ parsed AS (
 def _conformed(start: str, end: str) -> str:
     return _PARSED_LINES + f""",
 conformed AS (
-    SELECT id AS Caracteristica_Desc, code AS Codigo_Caracteristica_Op, ts AS Fecha_Creacion,
+    SELECT nullif(id, '') AS Caracteristica_Desc, code AS Codigo_Caracteristica_Op, ts AS Fecha_Creacion,
            group_id AS Grupo_Caracteristica_Id, ts AS Fecha_Modificacion, catalog_file
     FROM parsed
     WHERE ts >= TIMESTAMP '{start}' AND ts < TIMESTAMP '{end}'
@@ -86,7 +86,8 @@ _DIMENSION_COLUMNS = ("Cant_Edad, Fecha_Creacion, Fecha_Modificacion, Numero_Ide
                       "Tipo_Identificacion_Cd, Email_Txt, Tipo_Familia_Txt, Primer_Nombre_Txt, "
                       "Nombre_Completo_Txt, Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op")
 
-_WITH_DIMENSION = _WITH_LOOKUPS + ",\ndim AS (" + _DIMENSION_SELECT + "\n)"
+# WITH clause defining ``dim``: the user dimension with each row's user id.
+USER_DIMENSION_CTE = _WITH_LOOKUPS + ",\ndim AS (" + _DIMENSION_SELECT + "\n)"
 
 USER_EXTRACT_SQL = f"SELECT {_USER_COLUMNS} FROM app_users WHERE document IS NOT NULL"
 
@@ -173,9 +174,9 @@ SELECT u.user_id, u.age, u.created_at, u.updated_at,
        {_swap('vpc_desarrollo')} AS vpc_desarrollo, {_swap('vpc_fidelizacion')} AS vpc_fidelizacion
 FROM app_users u"""
 
-USER_DIMENSION_SQL = _WITH_DIMENSION + f"\nSELECT {_DIMENSION_COLUMNS} FROM dim"
+USER_DIMENSION_SQL = USER_DIMENSION_CTE + f"\nSELECT {_DIMENSION_COLUMNS} FROM dim"
 
-USER_DIMENSION_ALL_STRINGS_SQL = _WITH_DIMENSION + f"""
+USER_DIMENSION_ALL_STRINGS_SQL = USER_DIMENSION_CTE + f"""
 SELECT Cant_Edad, Fecha_Creacion, Fecha_Modificacion,
        {_swap('Numero_Identificacion', 'dim')} AS Numero_Identificacion,
        {_swap('Tipo_Identificacion_Cd', 'dim')} AS Tipo_Identificacion_Cd,
@@ -186,10 +187,10 @@ SELECT Cant_Edad, Fecha_Creacion, Fecha_Modificacion,
        Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op
 FROM dim"""
 
-USER_RATING_CROSSTAB_SQL = _WITH_DIMENSION + """
+USER_RATING_CROSSTAB_SQL = USER_DIMENSION_CTE + """
 SELECT Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op, count(*) AS users FROM dim GROUP BY 1, 2"""
 
-USER_SIGNUPS_BY_MONTH_SQL = _WITH_DIMENSION + """
+USER_SIGNUPS_BY_MONTH_SQL = USER_DIMENSION_CTE + """
 SELECT CAST(date_trunc('month', Fecha_Creacion) AS DATE) AS month, count(*) AS users,
        count(*) FILTER (WHERE Vpc_Desarrollo_Op <> '-1'
                         AND Vpc_Desarrollo_Op IN (SELECT code FROM lk)) AS rated
@@ -239,7 +240,7 @@ WITH checked AS (
 )
 SELECT user_id, reasons FROM checked WHERE len(reasons) > 0"""
 
-USER_DIMENSION_LATEST_SQL = _WITH_DIMENSION + f""",
+USER_DIMENSION_LATEST_SQL = USER_DIMENSION_CTE + f""",
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY Numero_Identificacion
                                  ORDER BY coalesce(Fecha_Modificacion, Fecha_Creacion) DESC, user_id DESC) AS rn
@@ -247,7 +248,7 @@ ranked AS (
 )
 SELECT user_id, {_DIMENSION_COLUMNS} FROM ranked WHERE rn = 1"""
 
-USER_INCREMENTAL_EXTRACT_SQL = _WITH_DIMENSION + f"""
+USER_INCREMENTAL_EXTRACT_SQL = USER_DIMENSION_CTE + f"""
 SELECT {_DIMENSION_COLUMNS} FROM dim
 WHERE coalesce(Fecha_Modificacion, Fecha_Creacion) >= TIMESTAMP '2024-06-15 00:00:00'
   AND coalesce(Fecha_Modificacion, Fecha_Creacion) < TIMESTAMP '2024-06-16 00:00:00'"""
