@@ -5,7 +5,7 @@ are found by label propagation: every row starts with its own id, each key takes
 smallest label of its rows, each row takes the smallest label of its keys, and rows then
 jump to their label's label. Every step is a grouped minimum, combined map-side before
 the shuffle, so a key shared by a large share of the rows costs one row per task and no
-pairs of rows are ever formed. Each round is checkpointed to the shared folder.
+pairs of rows are ever formed. Each round is stored as a table in the shared folder.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.session import shared_dir
+from dimloom.operators.materialize import materialize
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node", key: str = "key",
@@ -25,24 +25,23 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     comparable longs. Returns ``node, component``. Stops when no label changes; raises if
     that takes more than ``max_rounds`` rounds.
     """
-    shared_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
-    links = links.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).checkpoint(eager=True)
+    links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(),
+                        "components_links")
+    # First round without a previous label: each node takes the smallest node of its keys.
+    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label"))
     for _ in range(max_rounds):
-        key_min = (links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label")))
+        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
         stepped = (labels.join(via_keys, "node", "left")
-                   .select("node", F.least("label", F.coalesce("via", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("via", "label")).alias("label")))
         # Pointer jumping: move each node to its label's label, halving chain lengths.
         parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parents, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        stored = materialize(jumped, "components_round")
+        labels = stored.select("node", "label")
+        if stored.where(F.col("old") != F.col("label")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 

@@ -52,22 +52,30 @@ def user_document_duplicates(users: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Nulls, blanks (text empty after removing spaces) and exact distinct values per column.
 
-    All counts come from one aggregation over the table; the result is turned into one
-    row per column inside Spark.
+    Null and blank counts come from one plain aggregation. Distinct values are counted
+    by unpivoting every value to ``(column, value as text)`` and grouping twice: the
+    first grouping removes repeats within each task before the shuffle, so a column with
+    few values moves few rows. Casting to text keeps distinct values distinct.
     """
-    aggs = []
-    names = []
-    for i, field in enumerate(df.schema.fields):
+    fields = df.schema.fields
+    counts = []
+    for i, field in enumerate(fields):
         c = F.col(f"`{field.name}`")
         blank = (F.count(F.when(F.trim(c) == "", F.lit(1))) if isinstance(field.dataType, T.StringType)
                  else F.lit(0).cast("bigint"))
-        aggs += [F.count(F.when(c.isNull(), F.lit(1))).alias(f"n{i}"), blank.alias(f"b{i}"),
-                 F.count_distinct(c).alias(f"d{i}")]
-        names.append(field.name)
-    wide = df.agg(*aggs)
-    rows = ", ".join(f"'{name}', n{i}, b{i}, d{i}" for i, name in enumerate(names))
-    return wide.selectExpr(
-        f"stack({len(names)}, {rows}) as (column_name, null_count, blank_count, distinct_count)")
+        counts += [F.count(F.when(c.isNull(), F.lit(1))).alias(f"n{i}"), blank.alias(f"b{i}")]
+    rows = ", ".join(f"{i}, '{f.name}', n{i}, b{i}" for i, f in enumerate(fields))
+    nulls = df.agg(*counts).selectExpr(
+        f"stack({len(fields)}, {rows}) as (_i, column_name, null_count, blank_count)")
+    values = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(f"`{f.name}`").cast("string").alias("_v"))
+        for i, f in enumerate(fields)]))
+    distinct = (df.select(values.alias("_p")).select("_p.*").where(F.col("_v").isNotNull())
+                .groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (nulls.join(distinct, "_i", "left")
+            .select("column_name", "null_count", "blank_count",
+                    F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, alias: str = "distinct_count",

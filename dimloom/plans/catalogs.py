@@ -19,7 +19,7 @@ from dimloom.functions.parsing import is_integer_code, normalise_code, parse_tim
 from dimloom.functions.windows import LoadWindow, full_window, window_for
 from dimloom.operators.joins import broadcast_if_small
 from dimloom.operators.projections import catalog_group_tag
-from dimloom.sources.catalog_files import read_catalog_file
+from dimloom.sources.catalog_files import plan_concurrently, read_catalog_file
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def catalog_load_all(spark: SparkSession, catalog_dir: str, entries: list[Catalo
     """
     if not entries:
         raise ValueError("the manifest lists no catalog files")
-    frames = [catalog_conform(spark, catalog_dir, entry, window) for entry in entries]
+    frames = plan_concurrently(lambda entry: catalog_conform(spark, catalog_dir, entry, window), entries)
     return reduce(DataFrame.unionByName, frames)
 
 
