@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 from dimloom.session import new_run_dir
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     One job computes the rows once. Later steps read the stored table, so its lineage is cut
-    and a lost executor never sends them back to the sources.
+    and a lost executor never sends them back to the sources. With ``partition_by``, a later
+    filter on those columns reads only the matching folders.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # The known schema also covers an empty result, which leaves no data files behind.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
