@@ -13,7 +13,7 @@ CATALOG_FILE_COLUMNS = (CATALOG_LABEL, CATALOG_CODE, CATALOG_CREATED)
 CATALOG_FILE = "catalog_file"
 
 # Conformed catalog layout, in output order: label, code, creation time, group id and
-# modification time. The names are the warehouse's contract.
+# modification time. The warehouse tables fix these names.
 DESC = "Caracteristica_Desc"
 CODE = "Codigo_Caracteristica_Op"
 CREATED = "Fecha_Creacion"
