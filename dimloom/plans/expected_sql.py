@@ -440,3 +440,48 @@ EXPECTED_SQL = {
     "user_dimension_export": USER_DIMENSION_EXPORT_SQL,
     "catalog_backfill_days": CATALOG_BACKFILL_DAYS_SQL,
 }
+
+# Household type recoded through the family-relationship catalog (group 15).
+USER_RECODE_OTHER_CATALOGS_SQL = USER_DIMENSION_CTE + """,
+fam AS (SELECT label, code FROM lookups WHERE group_id = 15)
+SELECT dim.user_id, Cant_Edad, Fecha_Creacion, Fecha_Modificacion, Numero_Identificacion, Tipo_Identificacion_Cd,
+       Email_Txt, coalesce(fam.code, Tipo_Familia_Txt) AS Tipo_Familia_Txt, Primer_Nombre_Txt, Nombre_Completo_Txt,
+       Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op
+FROM dim LEFT JOIN fam ON dim.Tipo_Familia_Txt = fam.label"""
+
+# Age bands of the age catalog (group 16), cut so that a shared age goes to the band that
+# starts later, attached to every dimension row.
+USER_AGE_BAND_SQL = USER_DIMENSION_CTE + r""",
+labelled AS (SELECT label AS age_band, code AS age_band_code, lower(label) AS l FROM lookups WHERE group_id = 16),
+ranged AS (
+    SELECT age_band, age_band_code,
+           CASE WHEN regexp_full_match(l, '\s*(\d+)\s*-\s*(\d+)\s*') THEN CAST(regexp_extract(l, '(\d+)', 1) AS INTEGER)
+                WHEN regexp_full_match(l, '\s*(\d+)\s*(\+|o m[aá]s|or more)\s*')
+                THEN CAST(regexp_extract(l, '(\d+)', 1) AS INTEGER)
+                WHEN regexp_full_match(l, '\s*(menor de|under)\s*(\d+)\s*') THEN 0 END AS lo,
+           CASE WHEN regexp_full_match(l, '\s*(\d+)\s*-\s*(\d+)\s*')
+                THEN CAST(regexp_extract(l, '-\s*(\d+)', 1) AS INTEGER)
+                WHEN regexp_full_match(l, '\s*(menor de|under)\s*(\d+)\s*')
+                THEN CAST(regexp_extract(l, '(\d+)', 1) AS INTEGER) - 1 END AS hi
+    FROM labelled
+),
+one_per_low AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY lo ORDER BY age_band_code DESC, age_band DESC, hi DESC) AS rn
+        FROM ranged WHERE lo IS NOT NULL
+    ) WHERE rn = 1
+),
+bands AS (
+    SELECT age_band, age_band_code, lo,
+           CASE WHEN lead(lo) OVER (ORDER BY lo) IS NULL THEN hi
+                WHEN hi IS NULL THEN lead(lo) OVER (ORDER BY lo) - 1
+                ELSE least(hi, lead(lo) OVER (ORDER BY lo) - 1) END AS hi
+    FROM one_per_low
+)
+SELECT dim.user_id, Cant_Edad, Fecha_Creacion, Fecha_Modificacion, Numero_Identificacion, Tipo_Identificacion_Cd,
+       Email_Txt, Tipo_Familia_Txt, Primer_Nombre_Txt, Nombre_Completo_Txt, Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op,
+       bands.age_band, bands.age_band_code
+FROM dim LEFT JOIN bands ON dim.Cant_Edad >= bands.lo AND (bands.hi IS NULL OR dim.Cant_Edad <= bands.hi)"""
+
+EXPECTED_SQL["user_recode_other_catalogs"] = USER_RECODE_OTHER_CATALOGS_SQL
+EXPECTED_SQL["user_age_band"] = USER_AGE_BAND_SQL
