@@ -6,6 +6,8 @@ smallest label of its rows, each row takes the smallest label of its keys, and r
 jump to their label's label. Every step is a grouped minimum, combined map-side before
 the shuffle, so a key shared by a large share of the rows costs one row per task and no
 pairs of rows are ever formed. Each round is stored as a table in the shared folder.
+The joins of a round meet a key or a label once per row; adaptive execution splits the
+partitions of a hot key or label between tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.operators.joins import hot_keys_from_counts, join_splitting_hot_keys
 from dimloom.operators.materialize import materialize
 
 
@@ -49,9 +52,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
 def component_sizes(components: DataFrame) -> DataFrame:
     """Attach each component's node count to its nodes.
 
-    Counting is a grouped count, combined map-side. Attaching the counts is a join on
-    the component id: adaptive execution splits the partitions of a very large
-    component so that no task receives all of its nodes.
+    Counting is a grouped count, combined map-side. The counts are stored, and the
+    components holding a large share of all nodes are attached through a broadcast copy
+    of their counts, so no task receives all nodes of a giant component; the others
+    join by shuffle.
     """
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component")
+    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")),
+                        "components_sizes")
+    hot = hot_keys_from_counts(sizes, "component", "component_size")
+    return join_splitting_hot_keys(components, sizes, "component", "inner", hot)

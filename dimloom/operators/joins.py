@@ -44,3 +44,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     if size.fits(max_rows, max_bytes):
         return F.broadcast(df), True
     return df, False
+
+
+# A key is hot when it holds more than this share of a side's rows; there are then at
+# most 1 / share hot keys, which bounds what is broadcast for them.
+HOT_KEY_SHARE = 1e-4
+
+
+def hot_keys_from_counts(counts: DataFrame, key: str, count: str, share: float | None = None) -> DataFrame:
+    """Keys whose row count exceeds ``share`` of all rows, from a table of per-key counts.
+
+    At most ``1 / share`` keys qualify, so the result is safe to broadcast. The share
+    defaults to :data:`HOT_KEY_SHARE`.
+    """
+    share = HOT_KEY_SHARE if share is None else share
+    total = counts.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    return counts.where(F.col(count) > F.lit(total * share)).select(key)
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str,
+                            hot: DataFrame) -> DataFrame:
+    """Join ``big`` to ``small`` (unique keys) on ``key``, with hot keys taken apart.
+
+    Rows of ``big`` whose key is in ``hot`` (a bounded set of keys) meet a broadcast copy
+    of the matching ``small`` rows, so no task receives all rows of a hot key. The other
+    rows join by shuffle as usual. ``how`` is ``inner`` or ``left``.
+    """
+    hot_b = F.broadcast(hot.select(key).distinct())
+    small_hot = F.broadcast(small.join(hot_b, key, "left_semi"))
+    big_hot = big.join(hot_b, key, "left_semi").join(small_hot, key, how)
+    big_cold = big.join(hot_b, key, "left_anti").join(small.join(hot_b, key, "left_anti"), key, how)
+    return big_hot.unionByName(big_cold)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import integer_code_sort_key
-from dimloom.operators.joins import broadcast_if_small
+from dimloom.operators.joins import broadcast_if_small, hot_keys_from_counts, join_splitting_hot_keys
 
 LABEL = "label"
 CODE = "code"
@@ -63,19 +63,34 @@ def recode_columns(df: DataFrame, lookup: DataFrame, columns: Iterable[str],
     columns = list(columns)
     original = df.columns
     pairs = lookup.select(F.col(label).alias("_label"), F.col(code).alias("_code"))
-    pairs, _ = broadcast_if_small(pairs)
+    pairs, small = broadcast_if_small(pairs)
     out = df
     for i, name in enumerate(columns):
         lab, cod = f"_lookup_label_{i}", f"_lookup_code_{i}"
-        side = pairs.select(F.col("_label").alias(lab), F.col("_code").alias(cod))
-        out = (
-            out.join(side, F.col(name) == F.col(lab), "left")
-            .withColumn(name, F.coalesce(F.col(cod), F.col(name)))
-            .drop(lab, cod)
-        )
+        if small:
+            side = pairs.select(F.col("_label").alias(lab), F.col("_code").alias(cod))
+            out = out.join(side, F.col(name) == F.col(lab), "left").drop(lab)
+        else:
+            out = _recode_by_shuffle(out, pairs, name, cod)
+        out = out.withColumn(name, F.coalesce(F.col(cod), F.col(name))).drop(cod)
     return out.select(*original)
 
 
+def _recode_by_shuffle(df: DataFrame, pairs: DataFrame, column: str, code_column: str) -> DataFrame:
+    """Left join of a lookup too large to broadcast, with the column's hot values apart.
+
+    Values held by a large share of the rows (a popular label) are found by a grouped
+    count combined map-side; they meet a broadcast copy of their lookup rows, and the
+    remaining values join by shuffle, so no task receives all rows of one label.
+    """
+    key = "_recode_key"
+    keyed = df.withColumn(key, F.col(column))
+    counts = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys_from_counts(counts, key, "_n")
+    side = pairs.select(F.col("_label").alias(key), F.col("_code").alias(code_column))
+    return join_splitting_hot_keys(keyed, side, key, "left", hot).drop(key)
+
+
 def string_columns(df: DataFrame) -> list[str]:
     """Names of the text columns of ``df``, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

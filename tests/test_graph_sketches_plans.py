@@ -154,3 +154,18 @@ def test_recode_keeps_row_count_with_duplicate_labels(spark):
     got = {r.user_id: (r.Vpc_Desarrollo_Op, r.Vpc_Fidelizacion_Op) for r in dim.collect()}
     assert got == {1: ("10", "-1"), 2: (" low", "3"), 4: ("-1", "")}
     assert dim.count() == 3
+
+
+def test_recode_without_broadcast_splits_hot_labels(spark, data_root, monkeypatch):
+    from dimloom.operators import joins, lookup as lookup_module
+
+    tables = f"{data_root}/odd"
+    source = read_table(spark, tables, "app_users")
+    rating = table_jobs.rating_lookup(spark, tables)
+    expected = sorted(map(repr, users.user_dimension(source, rating).collect()))
+    monkeypatch.setattr(lookup_module, "broadcast_if_small", lambda df: (df, False))
+    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.05)
+    counts = source.groupBy(F.lower("vpc_desarrollo").alias("v")).count()
+    hot = joins.hot_keys_from_counts(counts.where(F.col("v").isNotNull()), "v", "count").collect()
+    assert 0 < len(hot) <= 20
+    assert sorted(map(repr, users.user_dimension(source, rating).collect())) == expected
