@@ -337,6 +337,10 @@ checked AS (
 )
 SELECT * FROM checked WHERE len(reasons) > 0"""
 
+CATALOG_PASSING_LINES_SQL = CATALOG_VALIDATION_QUARANTINE_SQL.replace(
+    "SELECT * FROM checked WHERE len(reasons) > 0",
+    "SELECT catalog_file, id, valor, created_at FROM checked WHERE len(reasons) = 0")
+
 LOAD_AUDIT_COUNTS_SQL = "WITH " + _CONFORMED_FULL.lstrip() + """
 SELECT m.dataset_name,
        (SELECT count(*) FROM catalog_entries e WHERE e.catalog_file = m.file_name) AS rows_in,
@@ -485,3 +489,4 @@ FROM dim LEFT JOIN bands ON dim.Cant_Edad >= bands.lo AND (bands.hi IS NULL OR d
 
 EXPECTED_SQL["user_recode_other_catalogs"] = USER_RECODE_OTHER_CATALOGS_SQL
 EXPECTED_SQL["user_age_band"] = USER_AGE_BAND_SQL
+EXPECTED_SQL["catalog_passing_lines"] = CATALOG_PASSING_LINES_SQL

@@ -161,6 +161,12 @@ def catalog_validation_quarantine_job(spark: SparkSession, root: str, output_roo
     return spark.read.parquet(out)
 
 
+def catalog_passing_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog lines passing every validation check, unchanged: the input a load takes
+    after setting the quarantined lines aside."""
+    return catalogs.catalog_passing_lines(_lines(spark, root), _manifest(spark, root))
+
+
 # Users -----------------------------------------------------------------------------------
 
 def user_extract_job(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,7 @@ JOBS = {
     "catalog_backfill_days": jobs.catalog_backfill_days_job,
     "user_recode_other_catalogs": jobs.user_recode_other_catalogs_job,
     "user_age_band": jobs.user_age_band_job,
+    "catalog_passing_lines": jobs.catalog_passing_lines_job,
 }
 SLOW = {"catalog_backfill_days"}
 
@@ -60,6 +61,13 @@ def test_every_statement_has_a_job():
     assert set(EXPECTED_SQL) == set(JOBS)
 
 
+def test_quarantine_and_passing_lines_cover_every_line(spark, data_root):
+    tables = f"{data_root}/odd"
+    total = jobs.read_table(spark, tables, "catalog_entries").count()
+    quarantined = jobs.catalog_validation_quarantine_job(spark, tables).count()
+    assert quarantined + jobs.catalog_passing_lines_job(spark, tables).count() == total
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SLOW))
 def test_job_matches_sql(spark, data_root, folder, name):
