@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import integer_code_sort_key
+from dimloom.operators.sequence import with_position
 
 
 def catalog_history(conformed: DataFrame) -> DataFrame:
     """One row per version of each (group, label)'s code.
 
     Rows are first reduced to one code per (group, label, time), chosen as the lookup
-    chooses; this map-side-combined step leaves at most one row per distinct time, so
-    repeated lines cost nothing downstream. Consecutive times with the same code merge
-    into one version. ``valid_to`` is the next version's start, null for the current one.
+    chooses; this map-side-combined step leaves one row per distinct time, so repeated
+    lines cost nothing downstream. Consecutive times with the same code merge into one
+    version. ``valid_to`` is the next version's start, null for the current one.
+
+    The times are put in one global order with consecutive positions, and each row meets
+    its predecessor, and each version start its successor, by joining on positions. A
+    label with a very long history is therefore spread over many tasks, never one.
     """
     per_time = (
         conformed.where(F.col(S.DESC).isNotNull() & F.col(S.CODE).isNotNull() & F.col(S.CREATED).isNotNull())
@@ -23,15 +28,18 @@ def catalog_history(conformed: DataFrame) -> DataFrame:
         .agg(F.max(integer_code_sort_key(S.CODE)).alias("_key"))
         .select("group_id", "label", "at", F.col("_key.text").alias("code"))
     )
-    by_label = Window.partitionBy("group_id", "label").orderBy("at")
-    starts = (per_time.withColumn("_previous", F.lag("code").over(by_label))
-              .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("code"))))
-    return (
-        starts.withColumn("valid_to", F.lead("at").over(by_label))
-        .select(
-            "group_id", "label", "code",
-            F.col("at").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
-    )
+    rows = with_position(per_time, ["group_id", "label", "at"], "code_history_times")
+    previous = rows.select((F.col("_pos") + 1).alias("_pos"), F.col("group_id").alias("_pg"),
+                           F.col("label").alias("_pl"), F.col("code").alias("_pc"))
+    same_label_before = (F.col("_pg") == F.col("group_id")) & (F.col("_pl") == F.col("label"))
+    starts = (rows.join(previous, "_pos", "left")
+              .where(F.col("_pg").isNull() | ~same_label_before | (F.col("_pc") != F.col("code")))
+              .select("group_id", "label", "at", "code"))
+    versions = with_position(starts, ["group_id", "label", "at"], "code_history_versions")
+    following = versions.select((F.col("_pos") - 1).alias("_pos"), F.col("group_id").alias("_ng"),
+                                F.col("label").alias("_nl"), F.col("at").alias("_nat"))
+    same_label_after = (F.col("_ng") == F.col("group_id")) & (F.col("_nl") == F.col("label"))
+    valid_to = F.when(same_label_after, F.col("_nat"))
+    return (versions.join(following, "_pos", "left")
+            .select("group_id", "label", "code", F.col("at").alias("valid_from"),
+                    valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")))
