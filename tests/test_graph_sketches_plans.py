@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
@@ -169,3 +172,22 @@ def test_recode_without_broadcast_splits_hot_labels(spark, data_root, monkeypatc
     hot = joins.hot_keys_from_counts(counts.where(F.col("v").isNotNull()), "v", "count").collect()
     assert 0 < len(hot) <= 20
     assert sorted(map(repr, users.user_dimension(source, rating).collect())) == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", " A", "0000", "", None, "C"]),
+                          st.sampled_from(["a@x.org", "A@X.ORG ", "b@x.org", "nomail", None, ""])),
+                min_size=1, max_size=25))
+def test_identity_clusters_on_random_rows(spark, rows):
+    # Made-up user rows: repeated, padded, placeholder and missing documents and e-mails.
+    data = [(i + 1, doc, mail) for i, (doc, mail) in enumerate(rows)]
+    df = spark.createDataFrame(data, "user_id long, document string, email string")
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in user_identity_clusters(df).collect()}
+    assert got == _union_find(data)
+
+
+def test_jdbc_reader_needs_every_slice_bound(spark):
+    from dimloom.sources.jdbc import jdbc_query_scan
+
+    with pytest.raises(ValueError, match="partitioned read"):
+        jdbc_query_scan(spark, "jdbc:unused", "SELECT 1", partition_column="age", lower_bound=0)
