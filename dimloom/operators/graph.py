@@ -33,22 +33,27 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     # First round without a previous label: each node takes the smallest node of its keys.
     labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label"))
     for _ in range(max_rounds):
-        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
-        stepped = (labels.join(via_keys, "node", "left")
-                   .select("node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("via", "label")).alias("label")))
-        # Pointer jumping: move each node to its label's label, halving chain lengths.
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parents, "label", "left")
-                  .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        stored = materialize(jumped, "components_round")
+        stored = materialize(_propagate(links, labels.withColumn("old", F.col("label"))), "components_round")
         labels = stored.select("node", "label")
         if stored.where(F.col("old") != F.col("label")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
+def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One step: keys take their nodes' smallest label, nodes their keys' smallest, then
+    each node jumps to its label's label. ``labels`` holds ``node, old, label``."""
+    key_min = links.join(labels.select("node", "label"), "node").groupBy("key").agg(
+        F.min("label").alias("key_label"))
+    via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
+    stepped = (labels.join(via_keys, "node", "left")
+               .select("node", "old", F.least("label", F.coalesce("via", "label")).alias("label")))
+    # Pointer jumping: move each node to its label's label, halving chain lengths.
+    parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+    return (stepped.join(parents, "label", "left")
+            .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+
+
 def component_sizes(components: DataFrame) -> DataFrame:
     """Attach each component's node count to its nodes.
 
