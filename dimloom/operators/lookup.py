@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from dimloom import schemas as S
 from dimloom.functions.parsing import integer_code_sort_key
 from dimloom.operators.joins import broadcast_if_small, hot_keys_from_counts, join_splitting_hot_keys
+from dimloom.operators.materialize import materialize
 
 LABEL = "label"
 CODE = "code"
@@ -57,12 +58,15 @@ def recode_columns(df: DataFrame, lookup: DataFrame, columns: Iterable[str],
 
     ``lookup`` must hold unique labels (see :func:`lookup_build`), so each join is
     many-to-one and the row count never changes. Other values and nulls stay. Each
-    column is swapped once. A lookup of checked small size is broadcast, so the
-    recoded table is not shuffled; a larger one is joined by shuffle.
+    column is swapped once. The lookup is stored once in the shared folder; a lookup of
+    checked small size is then broadcast, so the recoded table is not shuffled, and a
+    larger one is joined by shuffle with its hot labels taken apart.
     """
     columns = list(columns)
     original = df.columns
-    pairs = lookup.select(F.col(label).alias("_label"), F.col(code).alias("_code"))
+    # Stored once: the size check and every column's join read the stored pairs instead
+    # of recomputing the lookup from the catalogs.
+    pairs = materialize(lookup.select(F.col(label).alias("_label"), F.col(code).alias("_code")), "recode_lookup")
     pairs, small = broadcast_if_small(pairs)
     out = df
     for i, name in enumerate(columns):

@@ -21,9 +21,11 @@ _RECORD_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[str], purpose: str, column: str = "_pos") -> DataFrame:
-    """``df`` sorted by ``order`` with a consecutive 0-based position column, stored.
+    """``df`` sorted by ``order`` with a consecutive 0-based position column.
 
-    The result is stored in the shared folder, so every later use sees the same positions.
+    The sorted rows are stored in the shared folder before positions are taken, because
+    the sort's partition bounds come from a sample: every later use must see the same
+    layout. Positions are then a deterministic function of the stored rows.
     """
     sorted_rows = df.sort(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
@@ -33,4 +35,4 @@ def with_position(df: DataFrame, order: list[str], purpose: str, column: str = "
     sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     positioned = stored.join(F.broadcast(offsets), "_part").withColumn(column, F.col("_offset") + within)
-    return materialize(positioned.drop("_part", "_mono", "_offset"), f"{purpose}_positioned")
+    return positioned.drop("_part", "_mono", "_offset")
