@@ -61,6 +61,8 @@ def test_delta_load_rerun_touches_only_its_day(spark, data_root, tmp_path):
     first = _load(spark, tables, root, "delta", dt.date(2024, 6, 16))
     again = _load(spark, tables, root, "delta", dt.date(2024, 6, 16))
     assert first == again and len(first) == 13 and len(full) == 13 and len(other_day) == 13
+    report = loads.read_run_report(spark, root, "delta", dt.date(2024, 6, 16))
+    assert {r.dataset_name: r.rows_written for r in report.collect()} == again
     assert _snapshot(f"{root}/full") == before_full
     assert _snapshot(f"{root}/delta/2024-06-09") == before_other
     user_rows = read_csv_dataset(spark, f"{root}/delta/2024-06-15/UserLayout", S.USER_DIMENSION_SCHEMA).count()
