@@ -1,4 +1,4 @@
-"""Command line for scheduled runs: ``spark-submit -m dimloom.cli <command> ...``.
+"""Command line for scheduled runs: ``spark-submit --py-files dimloom.zip dimloom/cli.py <command> ...``.
 
 Commands run one load over a folder of tables and print the report as JSON lines:
 
