@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import is_integer_code, normalise_code, parse_timestamp, strip_blanks
-from dimloom.functions.windows import LoadWindow, full_window, window_for
+from dimloom.functions.windows import LoadWindow, full_window, ntz_literal, window_for
 from dimloom.operators.joins import broadcast_if_small
 from dimloom.operators.projections import catalog_group_tag
 from dimloom.sources.catalog_files import plan_concurrently, read_catalog_file
@@ -168,8 +168,8 @@ def catalog_window_drops(lines: DataFrame, manifest: DataFrame, as_of: dt.date |
     tagged = catalog_group_tag(lines, manifest).withColumn("_parsed", parse_timestamp(S.CATALOG_CREATED))
     reason = (
         F.when(F.col("_parsed").isNull(), F.lit("unparsed_date"))
-        .when(F.col("_parsed") < F.lit(window.start.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit("before_start"))
-        .when(F.col("_parsed") >= F.lit(window.end.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit("after_as_of"))
+        .when(F.col("_parsed") < ntz_literal(window.start), F.lit("before_start"))
+        .when(F.col("_parsed") >= ntz_literal(window.end), F.lit("after_as_of"))
     )
     return (tagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .groupBy(S.CATALOG_FILE, "reason").agg(F.count(F.lit(1)).alias("rows")))
