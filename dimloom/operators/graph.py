@@ -28,15 +28,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     comparable longs. Returns ``node, component``. Stops when no label changes; raises if
     that takes more than ``max_rounds`` rounds.
     """
-    links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(),
-                        "components_links")
-    # First round without a previous label: each node takes the smallest node of its keys.
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label"))
+    pairs = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
+    # A key held by one node links nothing: only keys shared by two or more nodes stay, and
+    # nodes left without a key are their own component. This shrinks every round's input
+    # to the rows that actually link.
+    shared = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("key")
+    links = materialize(pairs.join(shared, "key", "left_semi"), "components_links")
+    labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
+    everyone = nodes.select(F.col(node).alias("node"))
     for _ in range(max_rounds):
         stored = materialize(_propagate(links, labels.withColumn("old", F.col("label"))), "components_round")
         labels = stored.select("node", "label")
         if stored.where(F.col("old") != F.col("label")).limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("component"))
+            return (everyone.join(labels, "node", "left")
+                    .select("node", F.coalesce("label", "node").alias("component")))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
