@@ -127,3 +127,18 @@ def test_resolved_requests_normalise_values(spark):
     assert got[4].status == "rejected" and got[4].window_start is None and got[4].is_rerun is False
     assert got[5].status == "rejected"
     assert got[6].is_rerun is True
+
+
+def test_unknown_mode_fails_the_run(spark, data_root, tmp_path):
+    import pytest
+
+    from dimloom.functions.windows import window_for
+
+    with pytest.raises(ValueError, match="full"):
+        window_for("yes", dt.date(2024, 6, 16))
+    tables = f"{data_root}/sf0.001"
+    with pytest.raises(ValueError):
+        loads.warehouse_load(spark, read_table(spark, tables, "catalog_entries"),
+                             read_table(spark, tables, "catalog_manifest"), read_table(spark, tables, "app_users"),
+                             str(tmp_path), "yes", dt.date(2024, 6, 16))
+    assert not any(tmp_path.iterdir())
