@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import parse_timestamp
-from dimloom.operators.joins import broadcast_if_small
+from dimloom.sources.manifest import manifest_entries
 
 
 def catalog_rename(lines: DataFrame) -> DataFrame:
@@ -34,16 +34,20 @@ def parse_created(lines: DataFrame, target: str = S.CREATED) -> DataFrame:
 def catalog_group_tag(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Tag each raw line with its file's group id; lines of unlisted files are dropped.
 
-    The manifest holds one row per catalog file. It is broadcast once its size has been
-    checked, so the lines are never shuffled.
+    The manifest is a bounded list of files (checked when it is read). Lines are kept by
+    a literal list of file names, which reaches the Parquet scan, and tagged through a
+    literal map, so the lines are neither shuffled nor joined. A file listed under two
+    groups gives its lines to both.
     """
-    files = manifest.select(
-        F.col(S.MANIFEST_FILE).alias("_manifest_file"),
-        F.col(S.MANIFEST_GROUP).cast("int").alias(S.GROUP),
-    )
-    files, _ = broadcast_if_small(files)
-    tagged = lines.join(files, lines[S.CATALOG_FILE] == files["_manifest_file"], "inner")
-    return tagged.select(*lines.columns, S.GROUP)
+    groups_of: dict[str, list[int]] = {}
+    for entry in manifest_entries(manifest):
+        groups_of.setdefault(entry.file_name, []).append(entry.group_id)
+    if not groups_of:
+        return lines.where(F.lit(False)).withColumn(S.GROUP, F.lit(None).cast("int"))
+    mapping = F.create_map(*[item for name, ids in sorted(groups_of.items())
+                             for item in (F.lit(name), F.array(*[F.lit(i).cast("int") for i in sorted(set(ids))]))])
+    kept = lines.where(F.col(S.CATALOG_FILE).isin(sorted(groups_of)))
+    return kept.withColumn(S.GROUP, F.explode(mapping[F.col(S.CATALOG_FILE)]))
 
 
 def user_rename(users: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

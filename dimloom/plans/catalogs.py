@@ -8,7 +8,6 @@ separator) or from a landing table that holds one row per file line. Both give t
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +19,7 @@ from dimloom.functions.windows import LoadWindow, full_window, ntz_literal, wind
 from dimloom.operators.joins import broadcast_if_small
 from dimloom.operators.projections import catalog_group_tag
 from dimloom.sources.catalog_files import plan_concurrently, read_catalog_file
-
-
-@dataclass(frozen=True)
-class CatalogFile:
-    """One manifest row: a catalog file, its separator, group id and output dataset."""
-
-    file_name: str
-    separator: str
-    group_id: int
-    dataset_name: str
-
-
-def manifest_entries(manifest: DataFrame, limit: int = 10_000) -> list[CatalogFile]:
-    """The manifest as a list; it names files, so its size is bounded and checked."""
-    rows = (manifest.select(S.MANIFEST_FILE, S.MANIFEST_SEPARATOR, S.MANIFEST_GROUP, S.MANIFEST_DATASET)
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"catalog manifest lists more than {limit} files")
-    return [CatalogFile(r[0], r[1], int(r[2]), r[3]) for r in rows]
+from dimloom.sources.manifest import CatalogFile, manifest_entries
 
 
 def conform_tagged_lines(tagged: DataFrame, window: LoadWindow | None) -> DataFrame:
@@ -182,12 +163,11 @@ def catalog_validation_reasons(lines: DataFrame, manifest: DataFrame) -> DataFra
     label), ``bad_code`` (no integer code after normalising) and ``bad_date`` (date does
     not parse).
     """
-    files = manifest.select(F.col(S.MANIFEST_FILE).alias("_known_file")).distinct()
-    files, _ = broadcast_if_small(files)
-    checked = lines.join(files, lines[S.CATALOG_FILE] == files["_known_file"], "left")
+    known = sorted({e.file_name for e in manifest_entries(manifest)})
+    checked = lines
     code = normalise_code(S.CATALOG_CODE)
     failures = F.array(
-        F.when(F.col("_known_file").isNull(), F.lit("unknown_file")),
+        F.when(~F.col(S.CATALOG_FILE).isin(known), F.lit("unknown_file")),
         F.when(F.coalesce(strip_blanks(S.CATALOG_LABEL) == "", F.lit(True)), F.lit("missing_label")),
         F.when(code.isNull() | ~is_integer_code(code), F.lit("bad_code")),
         F.when(parse_timestamp(S.CATALOG_CREATED).isNull(), F.lit("bad_date")),
