@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -68,11 +69,11 @@ def rating_daily_counts_stream(users: DataFrame, rating_lookup: DataFrame, outpu
     counts = (dimension.groupBy(F.to_date("Fecha_Creacion").alias("signup_day"),
                                 F.col("Vpc_Desarrollo_Op").alias("rating_code"))
               .agg(F.count(F.lit(1)).alias("users")))
-    root = output_path.rstrip("/")
+    updates = f"{output_path.rstrip('/')}/{_UPDATES}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{root}/batch={batch_id}")
+            f"{updates}/batch={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -83,13 +84,56 @@ def rating_daily_counts_stream(users: DataFrame, rating_lookup: DataFrame, outpu
     return writer.start()
 
 
+_UPDATES = "updates"
+_SNAPSHOTS = "snapshots"
+_COUNT_KEY = ("signup_day", "rating_code")
+
+
+def _latest_snapshot(spark: SparkSession, output_path: str) -> tuple[int, DataFrame | None]:
+    try:
+        snapshots = spark.read.parquet(f"{output_path.rstrip('/')}/{_SNAPSHOTS}")
+    except AnalysisException:
+        return -1, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return -1, None
+    return int(upto), snapshots.where(F.col("upto") == upto).drop("upto")
+
+
 def read_running_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """Current counts written by :func:`rating_daily_counts_stream`: per key, the count
-    of the latest batch that changed it."""
-    updates = spark.read.parquet(output_path)
+    of the latest batch that changed it.
+
+    Starts from the latest snapshot of :func:`compact_running_counts`, if any, and reads
+    only the batches written after it.
+    """
+    upto, snapshot = _latest_snapshot(spark, output_path)
+    try:
+        updates = spark.read.parquet(f"{output_path.rstrip('/')}/{_UPDATES}").where(F.col("batch") > upto)
+        rows = updates.select(*_COUNT_KEY, "users", F.col("batch_id").cast("long").alias("batch_id"))
+    except AnalysisException:
+        rows = spark.createDataFrame([], "signup_day date, rating_code string, users bigint, batch_id long")
+    if snapshot is not None:
+        rows = snapshot.select(*_COUNT_KEY, "users", F.lit(upto).cast("long").alias("batch_id")).unionByName(rows)
     latest = F.max(F.struct(F.col("batch_id"), F.col("users"))).alias("_latest")
-    return (updates.groupBy("signup_day", "rating_code").agg(latest)
-            .select("signup_day", "rating_code", F.col("_latest.users").alias("users")))
+    return (rows.groupBy(*_COUNT_KEY).agg(latest)
+            .select(*_COUNT_KEY, F.col("_latest.users").alias("users")))
+
+
+def compact_running_counts(spark: SparkSession, output_path: str) -> int:
+    """Store the current counts as a snapshot, so later reads skip the batches before it.
+
+    Returns the id of the last batch the snapshot covers (-1 when there is nothing yet).
+    Batch folders stay in place; a retention policy on the output may clear those older
+    than the latest snapshot.
+    """
+    updates = spark.read.parquet(f"{output_path.rstrip('/')}/{_UPDATES}")
+    last = updates.agg(F.max("batch")).first()[0]
+    if last is None:
+        return -1
+    current = read_running_counts(spark, output_path)
+    current.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{_SNAPSHOTS}/upto={int(last)}")
+    return int(last)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType,

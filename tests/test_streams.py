@@ -33,8 +33,10 @@ def test_user_streams_resume_and_count_late_rows(spark, data_root, tmp_path):
         stream = streams.parquet_stream(spark, landing, source.schema, max_files_per_trigger=1)
         streams.rating_daily_counts_stream(stream, lookup, counts, str(tmp_path / "ck_counts")).awaitTermination()
 
+    assert streams.read_running_counts(spark, counts).count() == 0
     _land(source.where(F.col("user_id") <= cut), landing, "user_id")
     run()
+    assert streams.compact_running_counts(spark, counts) >= 0
     _land(source.where(F.col("user_id") > cut), landing, "user_id")
     run()
     run()
