@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows and in bytes of its columns, that is copied to every executor.
@@ -21,17 +21,31 @@ class SideSize:
         return self.rows <= max_rows and self.bytes <= max_bytes
 
 
+def size_metrics(df: DataFrame) -> list[Column]:
+    """Aggregates giving the row count (``rows``) and the summed size of every value
+    (``bytes``) of ``df``."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
+    total = sizes[0] if len(sizes) == 1 else sum(sizes[1:], sizes[0])
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(total), F.lit(0)).alias("bytes")]
+
+
 def measure(df: DataFrame) -> SideSize:
     """Exact row count and the summed size of every value, in one aggregation.
 
     The aggregation runs map-side first, so only one small row per task is shuffled.
     """
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
-    total = sizes[0] if len(sizes) == 1 else sum(sizes[1:], sizes[0])
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(total), F.lit(0)).alias("bytes")).first()
+    row = df.agg(*size_metrics(df)).first()
     return SideSize(int(row["rows"]), int(row["bytes"]))
 
 
+def broadcast_if_fits(df: DataFrame, size: SideSize, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """Like :func:`broadcast_if_small`, for a side whose size is already known."""
+    if size.fits(max_rows, max_bytes):
+        return F.broadcast(df), True
+    return df, False
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when its measured size is within the bounds.
@@ -40,10 +54,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     large is returned unmarked: the join then shuffles both sides on the key, and adaptive
     execution splits partitions of hot keys.
     """
-    size = measure(df)
-    if size.fits(max_rows, max_bytes):
-        return F.broadcast(df), True
-    return df, False
+    return broadcast_if_fits(df, measure(df), max_rows, max_bytes)
 
 
 # A key is hot when it holds more than this share of a side's rows; there are then at

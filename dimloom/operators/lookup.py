@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import integer_code_sort_key
-from dimloom.operators.joins import broadcast_if_small, hot_keys_from_counts, join_splitting_hot_keys
-from dimloom.operators.materialize import materialize
+from dimloom.operators.joins import broadcast_if_fits, hot_keys_from_counts, join_splitting_hot_keys
+from dimloom.operators.materialize import materialize_measured
 
 LABEL = "label"
 CODE = "code"
@@ -64,10 +64,11 @@ def recode_columns(df: DataFrame, lookup: DataFrame, columns: Iterable[str],
     """
     columns = list(columns)
     original = df.columns
-    # Stored once: the size check and every column's join read the stored pairs instead
-    # of recomputing the lookup from the catalogs.
-    pairs = materialize(lookup.select(F.col(label).alias("_label"), F.col(code).alias("_code")), "recode_lookup")
-    pairs, small = broadcast_if_small(pairs)
+    # Stored once, and measured while stored: every column's join reads the stored pairs
+    # instead of recomputing the lookup from the catalogs.
+    pairs, size = materialize_measured(
+        lookup.select(F.col(label).alias("_label"), F.col(code).alias("_code")), "recode_lookup")
+    pairs, small = broadcast_if_fits(pairs, size)
     out = df
     for i, name in enumerate(columns):
         lab, cod = f"_lookup_label_{i}", f"_lookup_code_{i}"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame, Observation
+
+from dimloom.operators.joins import SideSize, size_metrics
 from dimloom.session import new_run_dir
 
 
@@ -21,3 +24,12 @@ def materialize(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
     # The known schema also covers an empty result, which leaves no data files behind.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize_measured(df: DataFrame, purpose: str) -> tuple[DataFrame, SideSize]:
+    """:func:`materialize`, also returning the stored rows' count and summed value size,
+    observed while they are written, so measuring them costs no second job."""
+    observation = Observation(f"size_{uuid.uuid4().hex}")
+    stored = materialize(df.observe(observation, *size_metrics(df)), purpose)
+    metrics = observation.get
+    return stored, SideSize(int(metrics["rows"]), int(metrics["bytes"]))

@@ -166,7 +166,7 @@ def test_recode_without_broadcast_splits_hot_labels(spark, data_root, monkeypatc
     source = read_table(spark, tables, "app_users")
     rating = table_jobs.rating_lookup(spark, tables)
     expected = sorted(map(repr, users.user_dimension(source, rating).collect()))
-    monkeypatch.setattr(lookup_module, "broadcast_if_small", lambda df: (df, False))
+    monkeypatch.setattr(lookup_module, "broadcast_if_fits", lambda df, size: (df, False))
     monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.05)
     counts = source.groupBy(F.lower("vpc_desarrollo").alias("v")).count()
     hot = joins.hot_keys_from_counts(counts.where(F.col("v").isNotNull()), "v", "count").collect()
