@@ -6,8 +6,9 @@ smallest label of its rows, each row takes the smallest label of its keys, and r
 jump to their label's label. Every step is a grouped minimum, combined map-side before
 the shuffle, so a key shared by a large share of the rows costs one row per task and no
 pairs of rows are ever formed. Each round is stored as a table in the shared folder.
-The joins of a round meet a key or a label once per row; adaptive execution splits the
-partitions of a hot key or label between tasks.
+Keys shared by a large share of the rows are found once and meet their labels through a
+broadcast copy; the jump to a label's label relies on adaptive execution to split the
+partitions of a label held by a giant component.
 """
 
 from __future__ import annotations
@@ -32,12 +33,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     # A key held by one node links nothing: only keys shared by two or more nodes stay, and
     # nodes left without a key are their own component. This shrinks every round's input
     # to the rows that actually link.
-    shared = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("key")
-    links = materialize(pairs.join(shared, "key", "left_semi"), "components_links")
+    degrees = materialize(pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2),
+                          "components_keys")
+    links = materialize(pairs.join(degrees.select("key"), "key", "left_semi"), "components_links")
+    # Keys holding a large share of the links stay hot in every round; they are found once
+    # (at most 1/share of them) and joined through a broadcast copy in each round.
+    hot = materialize(hot_keys_from_counts(degrees, "key", "_n"), "components_hot_keys")
     labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
     everyone = nodes.select(F.col(node).alias("node"))
     for _ in range(max_rounds):
-        stored = materialize(_propagate(links, labels.withColumn("old", F.col("label"))), "components_round")
+        stored = materialize(_propagate(links, labels.withColumn("old", F.col("label")), hot), "components_round")
         labels = stored.select("node", "label")
         if stored.where(F.col("old") != F.col("label")).limit(1).count() == 0:
             return (everyone.join(labels, "node", "left")
@@ -45,12 +50,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _propagate(links: DataFrame, labels: DataFrame, hot: DataFrame) -> DataFrame:
     """One step: keys take their nodes' smallest label, nodes their keys' smallest, then
-    each node jumps to its label's label. ``labels`` holds ``node, old, label``."""
+    each node jumps to its label's label. ``labels`` holds ``node, old, label``; ``hot``
+    holds the keys whose links meet their key's label through a broadcast copy."""
     key_min = links.join(labels.select("node", "label"), "node").groupBy("key").agg(
         F.min("label").alias("key_label"))
-    via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
+    via_keys = (join_splitting_hot_keys(links, key_min, "key", "inner", hot)
+                .groupBy("node").agg(F.min("key_label").alias("via")))
     stepped = (labels.join(via_keys, "node", "left")
                .select("node", "old", F.least("label", F.coalesce("via", "label")).alias("label")))
     # Pointer jumping: move each node to its label's label, halving chain lengths.
