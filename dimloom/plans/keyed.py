@@ -23,9 +23,19 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int"))
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Rows grouped so that one task writes each bucket: one file per bucket. The table
+    holds one row per document, so no bucket can be hot."""
+    return df.repartition(F.col(BUCKET))
+
+
 def write_keyed_dimension(dimension: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a keyed dimension (one row per document, with ``user_id``) at ``path``."""
-    _with_bucket(dimension, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Store a keyed dimension (one row per document, with ``user_id``) at ``path``.
+
+    Choose ``buckets`` so that one bucket holds a comfortable file (a few hundred MB);
+    a merge rewrites whole buckets.
+    """
+    _by_bucket(_with_bucket(dimension, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed_dimension(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +63,7 @@ def upsert_keyed_dimension(spark: SparkSession, path: str, changes: DataFrame,
     combined = current.select(*columns, BUCKET).unionByName(keyed_changes.select(*columns, BUCKET))
     merged = latest_per_document(combined)
     staging = f"{staging_root or new_run_dir(spark, 'keyed_merge')}/merged"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     return len(touched)
