@@ -7,9 +7,11 @@ Commands run one load over a folder of tables and print the report as JSON lines
 ``export``    the user dimension alone
 ``resolve``   validate the pending load requests
 
-Users are read from the ``app_users`` table of the folder, or from a database through a
-query with ``--users-jdbc-url`` and ``--users-query``; credentials come from the
-environment variables named by ``--user-env`` and ``--password-env``.
+Catalog lines come from the ``catalog_entries`` table of the folder, or from the catalog
+files listed in the manifest with ``--catalog-dir``. Users are read from the ``app_users``
+table, or from a database through a query with ``--users-jdbc-url`` and ``--users-query``;
+credentials come from the environment variables named by ``--user-env`` and
+``--password-env``.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from dimloom.plans import loads
 from dimloom.plans.defaults import CATALOG_LINES_TABLE, MANIFEST_TABLE, REQUESTS_TABLE, USERS_TABLE
 from dimloom.plans.users import user_dimension
 from dimloom.session import build_session
+from dimloom.sources.catalog_files import catalog_csv_scan
 from dimloom.sources.jdbc import jdbc_query_scan
+from dimloom.sources.manifest import manifest_entries
 from dimloom.sources.tables import read_table
 
 
@@ -39,11 +43,19 @@ def _users(spark, args):
         lower_bound=args.lower_bound, upper_bound=args.upper_bound, num_partitions=args.num_partitions)
 
 
+def _catalog_lines(spark, args, manifest):
+    if not args.catalog_dir:
+        return read_table(spark, args.tables, CATALOG_LINES_TABLE)
+    files = [(e.file_name, e.separator) for e in manifest_entries(manifest)]
+    return catalog_csv_scan(spark, args.catalog_dir, files)
+
+
 def parse_args(argv=None):
     parser = argparse.ArgumentParser(prog="dimloom")
     parser.add_argument("command", choices=["load", "backfill", "export", "resolve"])
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--output", help="output root of the written datasets")
+    parser.add_argument("--catalog-dir", help="folder of the catalog files; default the catalog_entries table")
     parser.add_argument("--mode", choices=["full", "delta"], default="delta")
     parser.add_argument("--as-of", help="load day yyyy-MM-dd; default the current UTC date")
     parser.add_argument("--first-day")
@@ -65,8 +77,8 @@ def parse_args(argv=None):
 def main(argv=None) -> None:
     args = parse_args(argv)
     spark = build_session("dimloom")
-    lines = read_table(spark, args.tables, CATALOG_LINES_TABLE)
     manifest = read_table(spark, args.tables, MANIFEST_TABLE)
+    lines = _catalog_lines(spark, args, manifest)
     as_of = as_date(args.as_of)
     if args.command in ("load", "backfill", "export") and not args.output:
         raise SystemExit("--output is required for this command")
