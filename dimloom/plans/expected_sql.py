@@ -214,7 +214,7 @@ FROM app_users WHERE document IS NOT NULL GROUP BY document HAVING count(*) >= 2
 
 
 def _profile(column: str, text: bool) -> str:
-    blank = f"count(*) FILTER (WHERE trim({column}, ' ') = '')" if text else "0"
+    blank = f"count(*) FILTER (WHERE trim({column}, ' ') = '')" if text else "CAST(0 AS BIGINT)"
     return (f"SELECT '{column}' AS column_name, count(*) - count({column}) AS null_count, "
             f"{blank} AS blank_count, count(DISTINCT {column}) AS distinct_count FROM app_users")
 
