@@ -6,9 +6,9 @@ smallest label of its rows, each row takes the smallest label of its keys, and r
 jump to their label's label. Every step is a grouped minimum, combined map-side before
 the shuffle, so a key shared by a large share of the rows costs one row per task and no
 pairs of rows are ever formed. Each round is stored as a table in the shared folder.
-Keys shared by a large share of the rows are found once and meet their labels through a
-broadcast copy; the jump to a label's label relies on adaptive execution to split the
-partitions of a label held by a giant component.
+Keys shared by a large share of the rows are found once, and labels held by a large share
+of the nodes are found in every round; both meet their partners through a broadcast copy,
+so no task receives all rows of a hot key or a giant component.
 """
 
 from __future__ import annotations
@@ -40,9 +40,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     # (at most 1/share of them) and joined through a broadcast copy in each round.
     hot = materialize(hot_keys_from_counts(degrees, "key", "_n"), "components_hot_keys")
     labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
+    active = labels.count()
     everyone = nodes.select(F.col(node).alias("node"))
     for _ in range(max_rounds):
-        stored = materialize(_propagate(links, labels.withColumn("old", F.col("label")), hot), "components_round")
+        # Labels held by a large share of the nodes (giant components) in the last round;
+        # the jump to a label's label takes them apart the same way.
+        label_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+        hot_labels = materialize(hot_keys_from_counts(label_counts, "label", "_n", total=active),
+                                 "components_hot_labels")
+        stored = materialize(_propagate(links, labels.withColumn("old", F.col("label")), hot, hot_labels),
+                             "components_round")
         labels = stored.select("node", "label")
         if stored.where(F.col("old") != F.col("label")).limit(1).count() == 0:
             return (everyone.join(labels, "node", "left")
@@ -50,10 +57,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def _propagate(links: DataFrame, labels: DataFrame, hot: DataFrame) -> DataFrame:
+def _propagate(links: DataFrame, labels: DataFrame, hot: DataFrame, hot_labels: DataFrame) -> DataFrame:
     """One step: keys take their nodes' smallest label, nodes their keys' smallest, then
     each node jumps to its label's label. ``labels`` holds ``node, old, label``; ``hot``
-    holds the keys whose links meet their key's label through a broadcast copy."""
+    holds the keys whose links meet their key's label through a broadcast copy, and
+    ``hot_labels`` the labels whose nodes meet their label's label the same way."""
     key_min = links.join(labels.select("node", "label"), "node").groupBy("key").agg(
         F.min("label").alias("key_label"))
     via_keys = (join_splitting_hot_keys(links, key_min, "key", "inner", hot)
@@ -62,7 +70,7 @@ def _propagate(links: DataFrame, labels: DataFrame, hot: DataFrame) -> DataFrame
                .select("node", "old", F.least("label", F.coalesce("via", "label")).alias("label")))
     # Pointer jumping: move each node to its label's label, halving chain lengths.
     parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-    return (stepped.join(parents, "label", "left")
+    return (join_splitting_hot_keys(stepped, parents, "label", "left", hot_labels)
             .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
 
 

@@ -62,14 +62,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
 HOT_KEY_SHARE = 1e-4
 
 
-def hot_keys_from_counts(counts: DataFrame, key: str, count: str, share: float | None = None) -> DataFrame:
+def hot_keys_from_counts(counts: DataFrame, key: str, count: str, share: float | None = None,
+                         total: int | None = None) -> DataFrame:
     """Keys whose row count exceeds ``share`` of all rows, from a table of per-key counts.
 
     At most ``1 / share`` keys qualify, so the result is safe to broadcast. The share
-    defaults to :data:`HOT_KEY_SHARE`.
+    defaults to :data:`HOT_KEY_SHARE`; ``total``, the number of rows, is summed from the
+    counts unless given.
     """
     share = HOT_KEY_SHARE if share is None else share
-    total = counts.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    if total is None:
+        total = counts.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
     return counts.where(F.col(count) > F.lit(total * share)).select(key)
 
 
