@@ -4,7 +4,7 @@ The library reads delimited code catalogs and the application's user table, sele
 for a full or a daily incremental load, conforms them to fixed layouts, swaps text labels
 for catalog codes through distributed lookups, fills missing values, and writes CSV
 datasets with row-count audits. Every step is a DataFrame transformation that Catalyst
-plans; no step collects data to the driver.
+plans; no step collects table data to the driver.
 """
 
 __all__ = ["__version__"]
