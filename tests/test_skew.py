@@ -52,3 +52,17 @@ def test_latest_row_per_hot_document(spark, data_root):
     assert latest == {doc: uid for doc, (_, uid) in best.items()}
     counts = Counter(r.Numero_Identificacion for r in dim.select("Numero_Identificacion").collect())
     assert counts["1234567890"] >= dim.count() // 3 - 1
+
+
+def test_split_join_keeps_left_join_semantics(spark):
+    # Made-up rows: one hot key, cold keys, a key missing from the small side, and null keys.
+    big = spark.createDataFrame([(i, "hot") for i in range(60)] + [(100, "a"), (101, "b"), (102, "zz"), (103, None)],
+                                "id int, k string")
+    small = spark.createDataFrame([("hot", 1), ("a", 2), ("b", 3)], "k string, v int")
+    hot = spark.createDataFrame([("hot",)], "k string")
+    got = sorted(tuple(r) for r in joins.join_splitting_hot_keys(big, small, "k", "left", hot)
+                 .select("id", "k", "v").collect())
+    plain = sorted(tuple(r) for r in big.join(small, "k", "left").select("id", "k", "v").collect())
+    assert got == plain
+    inner = joins.join_splitting_hot_keys(big, small, "k", "inner", hot).count()
+    assert inner == big.join(small, "k").count() == 62
