@@ -191,3 +191,16 @@ def test_jdbc_reader_needs_every_slice_bound(spark):
 
     with pytest.raises(ValueError, match="partitioned read"):
         jdbc_query_scan(spark, "jdbc:unused", "SELECT 1", partition_column="age", lower_bound=0)
+
+
+def test_age_bands_parse_labels_and_cut_overlaps(spark):
+    # A made-up age catalog mixing label forms, with a shared edge age (24).
+    lookup = spark.createDataFrame(
+        [("menor de 18", "12"), ("18-24", "1"), ("24-29", "2"), ("30 - 69", "3"), ("70 o más", "11"),
+         ("70+", "13"), ("under 5", "14"), ("no band", "99")], "label string, code string")
+    dim = spark.createDataFrame([(a,) for a in [-1, 0, 4, 17, 18, 24, 25, 29, 30, 69, 70, 150, None]],
+                                "Cant_Edad int")
+    got = {r.Cant_Edad: r.age_band_code for r in users.user_age_band(dim, lookup).collect()}
+    # "under 5" and "menor de 18" both start at 0: the greatest code ("14") keeps that start.
+    assert got == {-1: None, 0: "14", 4: "14", 17: None, 18: "1", 24: "2", 25: "2", 29: "2", 30: "3",
+                   69: "3", 70: "13", 150: "13", None: None}
