@@ -1,14 +1,18 @@
 """Connected components of rows linked through shared key values.
 
 Rows and key values form a bipartite graph: a row links to each of its keys. Components
-are found by label propagation: every row starts with its own id, each key takes the
-smallest label of its rows, each row takes the smallest label of its keys, and rows then
-jump to their label's label. Every step is a grouped minimum, combined map-side before
-the shuffle, so a key shared by a large share of the rows costs one row per task and no
-pairs of rows are ever formed. Each round is stored as a table in the shared folder.
-Keys shared by a large share of the rows are found once, and labels held by a large share
-of the nodes are found in every round; both meet their partners through a broadcast copy,
-so no task receives all rows of a hot key or a giant component.
+are found by label propagation. Every row starts with its own id as its label. In a round,
+each key takes the smallest label of its rows and each row the smallest label of its keys.
+The row that a label names then takes the smallest new label among the rows that held it,
+and rows jump to their label's label. Low labels so spread over whole groups at once, and
+the number of rounds grows with the logarithm of the longest chain.
+
+Every step is a grouped minimum, combined map-side before the shuffle, so a key shared by a
+large share of the rows costs one row per task and no pairs of rows are ever formed. Each
+round is stored as a table in the shared folder. Keys shared by a large share of the rows are
+found once, and labels held by a large share of the nodes are found in every round; both meet
+their partners through a broadcast copy, so no task receives all rows of a hot key or a giant
+component.
 """
 
 from __future__ import annotations
@@ -20,14 +24,12 @@ from dimloom.operators.joins import hot_keys_from_counts, join_splitting_hot_key
 from dimloom.operators.materialize import materialize
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``edges`` holds ``(node, key)`` pairs; ``nodes`` holds every node once in a column
     named ``node`` (nodes without edges are their own component). Node ids must be
-    comparable longs. Returns ``node, component``. Stops when no label changes; raises if
-    that takes more than ``max_rounds`` rounds.
+    comparable longs. Returns ``node, component``. Labels only ever fall, so the rounds end.
     """
     pairs = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     # A key held by one node links nothing: only keys shared by two or more nodes stay, and
@@ -41,37 +43,37 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     hot = materialize(hot_keys_from_counts(degrees, "key", "_n"), "components_hot_keys")
     labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
     active = labels.count()
-    everyone = nodes.select(F.col(node).alias("node"))
-    for _ in range(max_rounds):
-        # Labels held by a large share of the nodes (giant components) in the last round;
-        # the jump to a label's label takes them apart the same way.
-        label_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-        hot_labels = materialize(hot_keys_from_counts(label_counts, "label", "_n", total=active),
-                                 "components_hot_labels")
-        stored = materialize(_propagate(links, labels.withColumn("old", F.col("label")), hot, hot_labels),
-                             "components_round")
-        labels = stored.select("node", "label")
-        if stored.where(F.col("old") != F.col("label")).limit(1).count() == 0:
-            return (everyone.join(labels, "node", "left")
-                    .select("node", F.coalesce("label", "node").alias("component")))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    settled = active == 0
+    while not settled:
+        labels, settled = _round(links, labels, hot, active)
+    return (nodes.select(F.col(node).alias("node")).join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("component")))
+
 
+def _round(links: DataFrame, labels: DataFrame, hot: DataFrame, active: int) -> tuple[DataFrame, bool]:
+    """One round over ``labels`` (``node, label``): the new labels, and whether none changed.
 
-def _propagate(links: DataFrame, labels: DataFrame, hot: DataFrame, hot_labels: DataFrame) -> DataFrame:
-    """One step: keys take their nodes' smallest label, nodes their keys' smallest, then
-    each node jumps to its label's label. ``labels`` holds ``node, old, label``; ``hot``
-    holds the keys whose links meet their key's label through a broadcast copy, and
-    ``hot_labels`` the labels whose nodes meet their label's label the same way."""
-    key_min = links.join(labels.select("node", "label"), "node").groupBy("key").agg(
-        F.min("label").alias("key_label"))
+    ``hot`` holds the keys whose links meet their key's label through a broadcast copy.
+    """
+    key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
     via_keys = (join_splitting_hot_keys(links, key_min, "key", "inner", hot)
                 .groupBy("node").agg(F.min("key_label").alias("via")))
-    stepped = (labels.join(via_keys, "node", "left")
-               .select("node", "old", F.least("label", F.coalesce("via", "label")).alias("label")))
-    # Pointer jumping: move each node to its label's label, halving chain lengths.
-    parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-    return (join_splitting_hot_keys(stepped, parents, "label", "left", hot_labels)
-            .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+    stepped = materialize(labels.withColumnRenamed("label", "old").join(via_keys, "node")
+                          .select("node", "old", F.least("old", "via").alias("label")), "components_step")
+    if stepped.where(F.col("old") != F.col("label")).limit(1).count() == 0:
+        return stepped.select("node", "label"), True
+    # The node that an old label names takes the smallest new label of the rows that held it.
+    lowered = stepped.groupBy(F.col("old").alias("node")).agg(F.min("label").alias("low"))
+    parents = materialize(stepped.join(lowered, "node", "left")
+                          .select("node", F.least("label", F.coalesce("low", "label")).alias("label")), "components_parents")
+    # Each node then jumps to its label's label. Labels held by a large share of the nodes
+    # (giant components) are taken apart.
+    label_counts = parents.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+    hot_labels = materialize(hot_keys_from_counts(label_counts, "label", "_n", total=active), "components_hot_labels")
+    grand = parents.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+    return materialize(join_splitting_hot_keys(parents, grand, "label", "left", hot_labels)
+                       .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")),
+                       "components_round"), False
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
