@@ -1,2 +1,81 @@
-"""Prepare a corpus for training in stages; each stage's rows are stored before the next."""
-STAGES = []
+"""Prepare a corpus for training in stages: drop junk, keep one of each group of near duplicates,
+mask personal data, mix the sources to their target weights, and turn texts into token ids.
+
+Each stage takes the documents that the stage before it kept. ``run`` applies them to the
+``documents`` table of a folder and stores every stage's result in the shared folder, so a lost
+executor never sends the work back to the start.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dimloom.llm.byte_bpe import encode_texts, read_ranks
+from dimloom.llm.data_mixing import mix_sources
+from dimloom.llm.jaccard_join import near_duplicate_groups
+from dimloom.llm.personal_data import find_personal_data
+from dimloom.llm.quality_rules import score_quality
+from dimloom.llm.queries import tokenizer_file
+from dimloom.operators.materialize import materialize
+from dimloom.sources.tables import read_table
+
+
+def _set_aside(docs: DataFrame, *added: str) -> tuple[DataFrame, list]:
+    """``docs`` with columns renamed that an operator would replace, and how to select them all again."""
+    clashing = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    return docs.withColumnsRenamed(clashing), [F.col(f"`{clashing.get(c, c)}`").alias(c) for c in docs.columns]
+
+
+def drop_junk(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents that pass the quality rules. Null, empty and very short texts don't."""
+    own, columns = _set_aside(docs, "quality")
+    return score_quality(own).where("quality.kept").select(*columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The document of smallest id of each group of near duplicates, and all that are in none.
+
+    Repeated rows stay once. Rows without an id are in no group."""
+    extra = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
+    own, columns = _set_aside(docs, "spans", "masked_text")
+    masked = find_personal_data(own).withColumn("text", F.col("masked_text"))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast("long"))
+    return masked.select(*columns)
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Each document as often as the mix takes it, rounded to whole texts; some not at all."""
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times"))
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times"))))
+            .select(*docs.columns))
+
+
+def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Token ids of every document in place of its text, and whether they decode to it."""
+    encoded = encode_texts(docs, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    return encoded.withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).drop("text", "decoded")
+
+
+STAGES = [
+    ("quality rules", drop_junk),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("personal data", mask_personal_data),
+    ("source mix", mix_to_weights),
+    ("token ids", encode),
+]
+
+
+def run(spark: SparkSession, tables: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table in the folder ``tables``."""
+    docs = read_table(spark, tables, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, tables), f"corpus_{name.replace(' ', '_')}")
+    return docs

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # UTF-8 bytes of text in one chunk, which one task holds in memory at a time. One document
 # is never split, so a longer one makes a longer chunk.
 CHUNK_BYTES = 8 << 20
+# UTF-8 bytes of text whose questions one task answers.
+PART_BYTES = 4 << 20
 
 QUESTIONS = "chunk int, part int, keys binary, notes binary"
 ANSWERS = "chunk int, part int, kind int, answers binary"
@@ -37,21 +39,21 @@ def unpack(data: bytes) -> np.ndarray:
 
 def in_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and the ``chunk`` of every row of ``docs``, dealt out by chunk, and the
-    number of chunks.
+    number of parts that answer questions.
 
-    The number grows with the measured size of all texts. Rows without an id are spread by
-    their text."""
+    The numbers of chunks and parts grow with the measured size of all texts. Rows without an
+    id are spread by their text."""
     session = docs.sparkSession
     slim = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(session.conf.get("spark.sql.shuffle.partitions"))
-    chunks = max(2 * partitions, -(-size // CHUNK_BYTES))
+    chunks = max(partitions, -(-size // CHUNK_BYTES))
     key = F.coalesce(F.xxhash64("doc_id"), F.lit(0)) + F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
     dealt = slim.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
-    return dealt.repartition(partitions, "chunk"), chunks
+    return dealt.repartition(partitions, "chunk"), max(1, -(-size // PART_BYTES))
 
 
-def ask(chunked: DataFrame, chunks: int, questions: Callable[..., tuple[np.ndarray, np.ndarray]],
+def ask(chunked: DataFrame, parts: int, questions: Callable[..., tuple[np.ndarray, np.ndarray]],
         combine: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: int = 0,
         earlier: DataFrame | None = None) -> DataFrame:
     """Answer each chunk's questions from all chunks.
@@ -63,13 +65,13 @@ def ask(chunked: DataFrame, chunks: int, questions: Callable[..., tuple[np.ndarr
     :func:`gathered` puts those of one chunk together."""
 
     def batches(chunk: int, keys: np.ndarray, notes: np.ndarray) -> pa.Table:
-        edges = np.searchsorted(keys >> np.uint64(32), (np.arange(1, chunks, dtype=np.uint64) << np.uint64(32)) // np.uint64(chunks))
-        edges = np.concatenate([[0], edges, [len(keys)]])
-        parts = np.flatnonzero(np.diff(edges))
+        limits = (np.arange(1, parts, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)
+        edges = np.concatenate([[0], np.searchsorted(keys >> np.uint64(32), limits), [len(keys)]])
+        used = np.flatnonzero(np.diff(edges))
         return pa.table({
-            "chunk": pa.array(np.full(len(parts), chunk, np.int32)), "part": pa.array(parts.astype(np.int32)),
-            "keys": pa.array([pack(np.diff(keys[edges[p]:edges[p + 1]], prepend=np.uint64(0))) for p in parts], pa.binary()),
-            "notes": pa.array([pack(notes[edges[p]:edges[p + 1]]) for p in parts], pa.binary())})
+            "chunk": pa.array(np.full(len(used), chunk, np.int32)), "part": pa.array(used.astype(np.int32)),
+            "keys": pa.array([pack(np.diff(keys[edges[p]:edges[p + 1]], prepend=np.uint64(0))) for p in used], pa.binary()),
+            "notes": pa.array([pack(notes[edges[p]:edges[p + 1]]) for p in used], pa.binary())})
 
     def answered(table: pa.Table) -> pa.Table:
         columns = table.select(["keys", "notes"]).to_pydict()
@@ -108,11 +110,3 @@ def with_answers(chunked: DataFrame, answers: DataFrame,
     back = answers.repartition(partitions, "chunk")
     return chunked.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
         lambda key, docs, own: finish(key[0].as_py(), docs, gathered(own)), schema)
-
-
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order, the order that sorts ``keys``, and where each begins in it."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)])
-    return ranked[begins], order, begins

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dimloom.llm.corpus_counts import ask, distinct, in_chunks, with_answers
-from dimloom.llm.textarrays import Texts, Words, covered
+from dimloom.llm.corpus_counts import ask, in_chunks, with_answers
+from dimloom.llm.textarrays import Texts, Words, covered, distinct
 
 MIN_WORDS = 13
 
@@ -41,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     for another with a chance of n / 2**64.
     """
     block = (min_words + 1) // 2
-    chunked, chunks = in_chunks(docs)
+    chunked, parts = in_chunks(docs)
 
     def blocks(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(Texts.of(table["text"]))
@@ -108,6 +108,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
             "removed": pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
-    anchors = ask(chunked, chunks, blocks, hit, _ANCHORS)
-    repeats = ask(chunked, chunks, holders, np.minimum.reduceat, _REPEATS, earlier=anchors)
+    anchors = ask(chunked, parts, blocks, hit, _ANCHORS)
+    repeats = ask(chunked, parts, holders, np.minimum.reduceat, _REPEATS, earlier=anchors)
     return with_answers(chunked, anchors.unionByName(repeats), finish, SCHEMA)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -148,3 +149,22 @@ def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
     opened = np.bincount(starts, minlength=n_words + 1)
     closed = np.bincount(starts + size, minlength=n_words + 1)
     return np.cumsum(opened - closed)[:n_words] > 0
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, the order that sorts ``keys``, and where each begins in it."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)])
+    return ranked[begins], order, begins
+
+
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
+    """``batch`` in runs of whole rows with at most ``most_bytes`` of text each, or one row."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(batch):
+        limit = most_bytes + (sizes[at - 1] if at else 0)
+        end = max(at + 1, int(np.searchsorted(sizes, limit, "right")))
+        yield batch.slice(at, end - at)
+        at = end
