@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from functools import cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -20,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.textarrays import slices
+from dimloom.llm.textarrays import Texts, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,22 +31,30 @@ LONGEST_PIECE = 128
 # Pieces contracted at a time, and pieces remembered by a task.
 _PIECES_AT_ONCE, _PIECES_KEPT = 50_000, 400_000
 
+# A token's place is its piece times 1024 plus its position, so one order holds all pieces; a
+# rank times 2**40 plus a place is smallest for the leftmost pair of lowest rank.
 _CONTRACT = """
-WITH RECURSIVE steps(piece, pos, token, step) AS (
-    SELECT piece, pos, token, 0 FROM pieces
+WITH RECURSIVE steps(place, token, step) AS (
+    SELECT place, token, 0 FROM pieces
     UNION ALL
-    SELECT piece, pos, CASE WHEN pos = best % 1024 THEN best // 1024 ELSE token END, step + 1
-    FROM (
-        SELECT p.piece, p.pos, p.before, p.token, p.step,
-               min(m.merged::BIGINT * 1024 + p.pos) OVER (PARTITION BY p.piece) AS best
-        FROM (SELECT *, lead(token) OVER byplace AS following, lag(pos) OVER byplace AS before
-              FROM steps WINDOW byplace AS (PARTITION BY piece ORDER BY pos)) p
-        LEFT JOIN merges m ON m.token = p.token AND m.following = p.following)
-    WHERE best IS NOT NULL AND before IS DISTINCT FROM best % 1024
+    (WITH neighbours AS MATERIALIZED (
+        SELECT place, token, step, lag(place) OVER byplace AS before,
+               lead(place) OVER byplace AS after, lead(token) OVER byplace AS following
+        FROM steps WINDOW byplace AS (ORDER BY place)
+    ), lowest AS (
+        SELECT place >> 10 AS piece, min(merged::BIGINT << 40 | place) AS best
+        FROM neighbours n JOIN merges m ON m.token = n.token AND m.following = n.following
+        WHERE after >> 10 = place >> 10 GROUP BY piece
+    )
+    SELECT place, CASE WHEN place = best & 1099511627775 THEN (best >> 40)::INT ELSE token END, step + 1
+    FROM neighbours JOIN lowest ON place >> 10 = piece
+    WHERE before IS DISTINCT FROM best & 1099511627775)
 ), settled AS (
-    SELECT piece, pos, token FROM steps QUALIFY step = max(step) OVER (PARTITION BY piece)
+    SELECT place >> 10 AS piece, place, token
+    FROM steps JOIN (SELECT place >> 10 AS piece, max(step) AS step FROM steps GROUP BY piece) last
+    ON place >> 10 = last.piece AND steps.step = last.step
 )
-SELECT piece, list(token ORDER BY pos) AS ids, string_agg(hex, '' ORDER BY pos) AS hex
+SELECT list(token ORDER BY place) AS ids, string_agg(hex, '' ORDER BY place) AS hex
 FROM settled JOIN vocabulary USING (token) GROUP BY piece ORDER BY piece
 """
 
@@ -62,7 +71,8 @@ class _Encoder:
     def __init__(self, ranks: bytes, pattern: str) -> None:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.ids: dict[str, bytes] = {}
+        self.bytes: dict[str, bytes] = {}
         self.single_bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.whole = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
         merges = [(self.ranks[token[:i]], self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
@@ -77,34 +87,40 @@ class _Encoder:
         self.db.unregister("given")
 
     def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, each at most ``LONGEST_PIECE`` bytes long or a token of its own."""
         data = [piece.encode() for piece in pieces]
-        starts = [np.array([self.ranks[x]], np.int32) if x in self.ranks
-                  else self.single_bytes[np.frombuffer(x, np.uint8)] if len(x) <= LONGEST_PIECE
-                  else np.array(self.whole.encode_ordinary(piece), np.int32) for piece, x in zip(pieces, data, strict=True)]
-        lengths = np.array([len(x) for x in starts])
-        long = {i: x for i, x in enumerate(starts) if len(x) > 1 and len(data[i]) > LONGEST_PIECE}
-        owners = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
-        rows = {"piece": owners, "pos": (np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32),
-                "token": np.concatenate(starts)}
-        short = ~np.isin(owners, list(long))
-        self.db.register("pieces", pa.table({k: v[short] for k, v in rows.items()}))
-        found = self.db.execute(_CONTRACT).to_arrow_table()
+        tokens = [self.ranks.get(x, -1) for x in data]
+        lengths = np.array([len(x) if token < 0 else 1 for x, token in zip(data, tokens, strict=True)])
+        given = self.single_bytes[np.frombuffer(b"".join(x if token < 0 else b" " for x, token in zip(data, tokens, strict=True)), np.uint8)]
+        begins = np.cumsum(lengths) - lengths
+        ready = np.array(tokens) >= 0
+        given[begins[ready]] = np.array(tokens)[ready]
+        places = np.arange(len(given)) - np.repeat(begins, lengths) + 1024 * np.repeat(np.arange(len(pieces)), lengths)
+        self.db.register("pieces", pa.table({"place": places, "token": given}))
+        found = self.db.execute(_CONTRACT).to_arrow_table().combine_chunks()
         self.db.unregister("pieces")
-        for i, ids, text in zip(*(found[c].to_pylist() for c in ("piece", "ids", "hex")), strict=True):
-            self.known[pieces[i]] = np.array(ids, np.int32).tobytes(), bytes.fromhex(text)
-        for i, ids in long.items():
-            self.known[pieces[i]] = ids.tobytes(), self.whole.decode_bytes(ids.tolist())
+        ids, text = found["ids"].combine_chunks(), Texts.of(found["hex"])
+        numbers, decoded = ids.flatten().to_numpy().tobytes(), bytes.fromhex(text.data.tobytes().decode())
+        ends, stops = (4 * ids.offsets.to_numpy()).tolist(), (text.offsets // 2).tolist()
+        for i, piece in enumerate(pieces):
+            self.ids[piece] = numbers[ends[i]:ends[i + 1]]
+            self.bytes[piece] = decoded[stops[i]:stops[i + 1]]
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Each text's ids, as 32-bit integers end to end, and the bytes they decode to."""
         split = [self.split(text) for text in texts]
-        if len(self.known) > _PIECES_KEPT:
-            self.known.clear()
-        fresh = list(dict.fromkeys(piece for pieces in split for piece in pieces if piece not in self.known))
+        if len(self.ids) > _PIECES_KEPT:
+            self.ids.clear()
+            self.bytes.clear()
+        fresh = list(set(chain.from_iterable(split)).difference(self.ids))
+        for piece in [x for x in fresh if len(x) > LONGEST_PIECE // 4 and len(x.encode()) > LONGEST_PIECE]:
+            ids = self.whole.encode_ordinary(piece)
+            self.ids[piece], self.bytes[piece] = np.array(ids, np.int32).tobytes(), self.whole.decode_bytes(ids)
+        fresh = [x for x in fresh if x not in self.ids]
         for at in range(0, len(fresh), _PIECES_AT_ONCE):
             self._learn(fresh[at:at + _PIECES_AT_ONCE])
-        found = [[self.known[piece] for piece in pieces] for pieces in split]
-        return [b"".join(x[0] for x in own) for own in found], [b"".join(x[1] for x in own) for own in found]
+        return ([b"".join(map(self.ids.__getitem__, own)) for own in split],
+                [b"".join(map(self.bytes.__getitem__, own)) for own in split])
 
 
 @cache
