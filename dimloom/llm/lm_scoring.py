@@ -32,11 +32,14 @@ def score_texts(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -
     Repeated rows count as documents of their own.
     """
     chunked, parts = in_chunks(docs)
+    # A hash needs to tell apart only what one part counts, about a million n-grams: 40 bits do
+    # besides those that name the part. The low bytes beyond are cleared and take no space.
+    spare = np.uint64(8 * max(0, (24 - parts.bit_length()) // 8))
 
     def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, last word and length of every n-gram."""
         found = [words.windows(n) for n in range(1, order + 1)]
-        return (np.concatenate([hashes for _, hashes in found]),
+        return (np.concatenate([hashes for _, hashes in found]) >> spare << spare,
                 np.concatenate([at + n for n, (at, _) in enumerate(found)]),
                 np.repeat(np.arange(order), [len(at) for at, _ in found]))
 

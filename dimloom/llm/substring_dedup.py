@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     def blocks(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(Texts.of(table["text"]))
         at, hashes = words.windows(block)
-        keys, order, begins = distinct(hashes)
+        keys, order, begins = distinct(hashes, stable=True)
         if not len(keys):
             return keys, keys
         owners = words.owners()[at]

@@ -151,9 +151,10 @@ def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:n_words] > 0
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order, the order that sorts ``keys``, and where each begins in it."""
-    order = np.argsort(keys, kind="stable")
+def distinct(keys: np.ndarray, stable: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, the order that sorts ``keys``, and where each begins in it.
+    Equal keys keep their order only if ``stable``."""
+    order = np.argsort(keys, kind="stable" if stable else None)
     ranked = keys[order]
     begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)])
     return ranked[begins], order, begins
