@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import integer_code_sort_key
-from dimloom.operators.joins import broadcast_if_fits, hot_keys_from_counts, join_splitting_hot_keys
-from dimloom.operators.materialize import materialize_measured
+from dimloom.operators.joins import HOT_KEY_SHARE, broadcast_if_fits
+from dimloom.operators.materialize import materialize, materialize_measured
 
 LABEL = "label"
 CODE = "code"
@@ -69,31 +69,44 @@ def recode_columns(df: DataFrame, lookup: DataFrame, columns: Iterable[str],
     pairs, size = materialize_measured(
         lookup.select(F.col(label).alias("_label"), F.col(code).alias("_code")), "recode_lookup")
     pairs, small = broadcast_if_fits(pairs, size)
+    if not small:
+        return _recode_by_shuffle(df, pairs, columns)
     out = df
     for i, name in enumerate(columns):
-        lab, cod = f"_lookup_label_{i}", f"_lookup_code_{i}"
-        if small:
-            side = pairs.select(F.col("_label").alias(lab), F.col("_code").alias(cod))
-            out = out.join(side, F.col(name) == F.col(lab), "left").drop(lab)
-        else:
-            out = _recode_by_shuffle(out, pairs, name, cod)
-        out = out.withColumn(name, F.coalesce(F.col(cod), F.col(name))).drop(cod)
+        side = pairs.select(F.col("_label").alias(f"_label_{i}"), F.col("_code").alias(f"_code_{i}"))
+        out = out.join(side, F.col(name) == F.col(f"_label_{i}"), "left").withColumn(
+            name, F.coalesce(f"_code_{i}", name)).drop(f"_label_{i}", f"_code_{i}")
     return out.select(*original)
 
 
-def _recode_by_shuffle(df: DataFrame, pairs: DataFrame, column: str, code_column: str) -> DataFrame:
-    """Left join of a lookup too large to broadcast, with the column's hot values apart.
+def _recode_by_shuffle(df: DataFrame, pairs: DataFrame, columns: list[str]) -> DataFrame:
+    """Recode through a lookup too large to broadcast.
 
-    Values held by a large share of the rows (a popular label) are found by a grouped
-    count combined map-side; they meet a broadcast copy of their lookup rows, and the
-    remaining values join by shuffle, so no task receives all rows of one label.
+    Values held by a large share of the rows are found for all columns in one pass and
+    stored with their codes, a bounded table. The rows then meet each column's hot pairs
+    through a broadcast copy and all other pairs by shuffle. There, rows whose value is hot
+    or null are spread over many partitions and match nothing, so no task receives all rows of one
+    value, and the table is read twice however many columns there are.
     """
-    key = "_recode_key"
-    keyed = df.withColumn(key, F.col(column))
-    counts = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys_from_counts(counts, key, "_n")
-    side = pairs.select(F.col("_label").alias(key), F.col("_code").alias(code_column))
-    return join_splitting_hot_keys(keyed, side, key, "left", hot).drop(key)
+    values = F.explode(F.array(*(F.struct(F.lit(i).alias("_at"), F.col(name).alias("_label"))
+                                 for i, name in enumerate(columns))))
+    counts = df.select(values.alias("_v")).select("_v.*").groupBy("_at", "_label").agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts, "recode_values")
+    rows = (counts.agg(F.sum("_n")).first()[0] or 0) // max(len(columns), 1)
+    hot = counts.where(F.col("_label").isNotNull() & (F.col("_n") > HOT_KEY_SHARE * rows)).select("_at", "_label")
+    hot = materialize(hot.join(pairs, "_label", "left"), "recode_hot_pairs")
+    original, out = df.columns, df.withColumn("_spread", F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) + 1)
+    for i, name in enumerate(columns):
+        mine = hot.where(F.col("_at") == i).select(F.col("_label").alias("_hot"), F.col("_code").alias("_hot_code"))
+        rest = pairs.select(F.col("_label").alias("_cold"), F.col("_code").alias("_cold_code"), F.lit(0).cast("long").alias("_zero"))
+        out = out.join(F.broadcast(mine), F.col(name) == F.col("_hot"), "left")
+        apart = F.col("_hot").isNotNull() | F.col(name).isNull()
+        out = out.withColumn("_key", F.when(apart, "").otherwise(F.col(name))).withColumn(
+            "_salt", F.when(apart, F.col("_spread")).otherwise(0))
+        out = out.join(rest, (F.col("_key") == F.col("_cold")) & (F.col("_salt") == F.col("_zero")), "left").withColumn(
+            name, F.coalesce("_hot_code", "_cold_code", name)).drop(
+            "_hot", "_hot_code", "_key", "_salt", "_cold", "_cold_code", "_zero")
+    return out.select(*original)
 
 
 def string_columns(df: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
-from dimloom.operators import joins
+from dimloom.operators import joins, lookup
 from dimloom.plans import table_jobs, users
 from dimloom.plans.users_graph import user_identity_clusters
 from dimloom.sources.tables import read_table
@@ -66,3 +66,21 @@ def test_split_join_keeps_left_join_semantics(spark):
     assert got == plain
     inner = joins.join_splitting_hot_keys(big, small, "k", "inner", hot).count()
     assert inner == big.join(small, "k").count() == 62
+
+
+def test_large_lookup_reads_the_table_once_for_all_columns(spark, tmp_path, monkeypatch):
+    # Made-up rows of eight text columns, mostly one popular label or null.
+    monkeypatch.setattr(lookup, "broadcast_if_fits", lambda df, size: (df, False))
+    names = [f"c{i}" for i in range(8)]
+    source = spark.range(3000).select(*(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 3 == 1, F.concat(F.lit("v"), F.col("id") + i)).alias(name)
+        for i, name in enumerate(names)))
+    source.write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    pairs = spark.createDataFrame([("hot", "1"), *((f"v{i}", f"n{i}") for i in range(0, 3000, 2))], "label string, code string")
+    codes = {r.label: r.code for r in pairs.collect()}
+    got = lookup.recode_columns(rows, pairs, names)
+    plan = got._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation" in line and "c0#" in line for line in plan) == 1
+    expected = sorted(repr(tuple(codes.get(v, v) for v in r)) for r in rows.collect())
+    assert sorted(repr(tuple(r)) for r in got.collect()) == expected
