@@ -34,7 +34,7 @@ def parse_created(lines: DataFrame, target: str = S.CREATED) -> DataFrame:
 def catalog_group_tag(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Tag each raw line with its file's group id; lines of unlisted files are dropped.
 
-    The manifest is a bounded list of files (checked when it is read). Lines are kept by
+    The manifest lists the files that a load plans to read. Lines are kept by
     a literal list of file names, which reaches the Parquet scan, and tagged through a
     literal map, so the lines are neither shuffled nor joined. A file listed under two
     groups gives its lines to both.

@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 
 from dimloom import schemas as S
 
-# Most files a manifest may list; the list is read by the driver to plan the reads.
-MAX_MANIFEST_FILES = 10_000
-
 
 @dataclass(frozen=True)
 class CatalogFile:
@@ -22,10 +19,8 @@ class CatalogFile:
     dataset_name: str
 
 
-def manifest_entries(manifest: DataFrame, limit: int = MAX_MANIFEST_FILES) -> list[CatalogFile]:
-    """The manifest as a list; it names files, so its size is bounded and checked."""
+def manifest_entries(manifest: DataFrame) -> list[CatalogFile]:
+    """The manifest as a list, from which the driver plans one read or write per file."""
     rows = (manifest.select(S.MANIFEST_FILE, S.MANIFEST_SEPARATOR, S.MANIFEST_GROUP, S.MANIFEST_DATASET)
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"catalog manifest lists more than {limit} files")
+            .collect())
     return [CatalogFile(r[0], r[1], int(r[2]), r[3]) for r in rows]

@@ -66,3 +66,19 @@ def test_load_all_fails_on_a_missing_file(spark, catalog_dir):
     entries = [CatalogFile("ratings.csv", ",", 10, "a"), CatalogFile("absent.csv", ",", 9, "b")]
     with pytest.raises(Exception):
         catalog_load_all(spark, catalog_dir, entries, full_window(dt.date(2022, 1, 2))).collect()
+
+
+def test_quotes_are_ordinary_characters(spark, tmp_path):
+    # Made-up catalog lines with stray and paired quotes.
+    (tmp_path / "q.csv").write_text('id,valor,created_at\n"x,4,2022-01-01\n"q",5,2022-01-02\n', encoding="utf-8")
+    got = [tuple(r) for r in read_catalog_file(spark, str(tmp_path / "q.csv")).collect()]
+    assert got == [('"x', "4", "2022-01-01"), ('"q"', "5", "2022-01-02")]
+
+
+def test_parts_with_another_column_order_fail(spark, tmp_path):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("id,valor,created_at\na,1,2022-01-01\n", encoding="utf-8")
+    (folder / "part-1.csv").write_text("valor,id,created_at\n2,b,2022-01-01\n", encoding="utf-8")
+    with pytest.raises(Exception, match="header"):
+        read_catalog_file(spark, str(folder)).collect()
