@@ -469,24 +469,24 @@ ranged AS (
                 THEN CAST(regexp_extract(l, '(\d+)', 1) AS INTEGER) - 1 END AS hi
     FROM labelled
 ),
-one_per_low AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY lo ORDER BY age_band_code DESC, age_band DESC, hi DESC) AS rn
-        FROM ranged WHERE lo IS NOT NULL
-    ) WHERE rn = 1
-),
 bands AS (
-    SELECT age_band, age_band_code, lo,
-           CASE WHEN lead(lo) OVER (ORDER BY lo) IS NULL THEN hi
-                WHEN hi IS NULL THEN lead(lo) OVER (ORDER BY lo) - 1
-                ELSE least(hi, lead(lo) OVER (ORDER BY lo) - 1) END AS hi
-    FROM one_per_low
+    SELECT age, age_band, age_band_code FROM (
+        SELECT age, age_band, age_band_code,
+               row_number() OVER (PARTITION BY age ORDER BY lo DESC, age_band_code DESC, age_band DESC) AS rn
+        FROM (SELECT DISTINCT Cant_Edad AS age FROM dim) JOIN ranged ON age >= lo AND (hi IS NULL OR age <= hi)
+    ) WHERE rn = 1
 )
 SELECT dim.user_id, Cant_Edad, Fecha_Creacion, Fecha_Modificacion, Numero_Identificacion, Tipo_Identificacion_Cd,
        Email_Txt, Tipo_Familia_Txt, Primer_Nombre_Txt, Nombre_Completo_Txt, Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op,
        bands.age_band, bands.age_band_code
-FROM dim LEFT JOIN bands ON dim.Cant_Edad >= bands.lo AND (bands.hi IS NULL OR dim.Cant_Edad <= bands.hi)"""
+FROM dim LEFT JOIN bands ON dim.Cant_Edad = bands.age"""
+
+USER_DIMENSION_DELTA_EXPORT_SQL = """
+SELECT 'UserChanges' AS dataset_name, count(*) AS rows_written FROM app_users
+WHERE document IS NOT NULL AND coalesce(updated_at, created_at) >= TIMESTAMP '2024-06-15'
+  AND coalesce(updated_at, created_at) < TIMESTAMP '2024-06-16'"""
 
 EXPECTED_SQL["user_recode_other_catalogs"] = USER_RECODE_OTHER_CATALOGS_SQL
 EXPECTED_SQL["user_age_band"] = USER_AGE_BAND_SQL
+EXPECTED_SQL["user_dimension_delta_export"] = USER_DIMENSION_DELTA_EXPORT_SQL
 EXPECTED_SQL["catalog_passing_lines"] = CATALOG_PASSING_LINES_SQL

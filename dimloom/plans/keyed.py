@@ -11,40 +11,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.operators.joins import measure
 from dimloom.plans.users import latest_per_document
 from dimloom.session import new_run_dir
 
 KEY = "Numero_Identificacion"
 BUCKET = "doc_bucket"
-DEFAULT_BUCKETS = 64
+# The number of buckets a table was written with, kept as its outer partition column.
+BUCKETS = "doc_buckets"
+# Size of the values in one bucket, which a merge rewrites as a whole.
+BUCKET_BYTES = 256 << 20
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int"))
+    return df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int"))
 
 
 def _by_bucket(df: DataFrame) -> DataFrame:
-    """Rows grouped so that one task writes each bucket: one file per bucket. The table
-    holds one row per document, so no bucket can be hot."""
-    return df.repartition(F.col(BUCKET))
+    """Rows grouped by bucket for writing; a large bucket is shared out among several tasks."""
+    return df.hint("rebalance", BUCKET)
 
 
-def write_keyed_dimension(dimension: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def write_keyed_dimension(dimension: DataFrame, path: str, buckets: int | None = None) -> None:
     """Store a keyed dimension (one row per document, with ``user_id``) at ``path``.
 
-    Choose ``buckets`` so that one bucket holds a comfortable file (a few hundred MB);
-    a merge rewrites whole buckets.
+    The number of buckets follows the measured size unless given. It is stored with the
+    table, and merges use it.
     """
-    _by_bucket(_with_bucket(dimension, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    buckets = buckets or max(1, -(-measure(dimension).bytes // BUCKET_BYTES))
+    _by_bucket(_with_bucket(dimension, buckets)).write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(path)
 
 
 def read_keyed_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The stored keyed dimension, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The stored keyed dimension, without its bucket columns."""
+    return spark.read.parquet(path).drop(BUCKETS, BUCKET)
 
 
 def upsert_keyed_dimension(spark: SparkSession, path: str, changes: DataFrame,
-                           buckets: int = DEFAULT_BUCKETS, staging_root: str | None = None) -> int:
+                           staging_root: str | None = None) -> int:
     """Merge changed dimension rows (with ``user_id``) into the stored dimension.
 
     A changed document replaces the stored row when its change time is later, or equal
@@ -53,17 +57,18 @@ def upsert_keyed_dimension(spark: SparkSession, path: str, changes: DataFrame,
     folder under the shared folder, because a table cannot be overwritten while it is
     read; then only those buckets of the table are replaced.
     """
-    keyed_changes = _with_bucket(changes, buckets)
-    # At most ``buckets`` small integers: the partitions to read and rewrite.
+    stored = spark.read.parquet(path)
+    keyed_changes = _with_bucket(changes, stored.select(BUCKETS).first()[0])
+    # At most one small integer per bucket: the partitions to read and rewrite.
     touched = sorted(r[0] for r in keyed_changes.select(BUCKET).distinct().collect())
     if not touched:
         return 0
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    columns = [c for c in current.columns if c != BUCKET]
-    combined = current.select(*columns, BUCKET).unionByName(keyed_changes.select(*columns, BUCKET))
+    current = stored.where(F.col(BUCKET).isin(touched))
+    columns = [*(c for c in current.columns if c not in (BUCKETS, BUCKET)), BUCKETS, BUCKET]
+    combined = current.select(*columns).unionByName(keyed_changes.select(*columns))
     merged = latest_per_document(combined)
     staging = f"{staging_root or new_run_dir(spark, 'keyed_merge')}/merged"
-    _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(staging)
+    (_by_bucket(spark.read.parquet(staging).select(*columns)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKETS, BUCKET).parquet(path))
     return len(touched)

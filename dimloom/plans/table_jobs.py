@@ -341,9 +341,18 @@ def catalog_backfill_days_job(spark: SparkSession, root: str, first_day: dt.date
     return loads.catalog_backfill_days(spark, _lines(spark, root), _manifest(spark, root), out, first_day, last_day)
 
 
-def load_audit_counts_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY) -> DataFrame:
-    """Rows read, kept and dropped per dataset of a full load."""
-    return loads.load_audit_counts(_lines(spark, root), _manifest(spark, root), _users(spark, root), as_of)
+def load_audit_counts_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY,
+                          output_root: str | None = None) -> DataFrame:
+    """Rows read, written and dropped per dataset of a full load, which this job runs."""
+    written = warehouse_full_load_job(spark, root, as_of, output_root)
+    return loads.load_audit_counts(_lines(spark, root), _manifest(spark, root), _users(spark, root), written)
+
+
+def user_dimension_delta_export_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY,
+                                    output_root: str | None = None) -> DataFrame:
+    """Write the users changed on the day before the load day; report rows written."""
+    out = output_root or new_run_dir(spark, "user_dimension_delta_export")
+    return loads.user_dimension_delta_export(spark, user_incremental_extract_job(spark, root, as_of), out, as_of)
 
 
 def load_request_resolve_job(spark: SparkSession, root: str) -> DataFrame:

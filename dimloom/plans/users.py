@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
 from dimloom.functions.text import change_time, fill_null_sentinel, lowercase_columns
 from dimloom.functions.windows import LoadWindow, delta_window
 from dimloom.operators.filters import user_extract
-from dimloom.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, broadcast_if_small, measure
+from dimloom.operators.joins import broadcast_if_small
 from dimloom.operators.lookup import CODE, LABEL, recode_columns
+from dimloom.operators.materialize import materialize
 from dimloom.operators.projections import user_rename
 
 RECODE_SCOPES = ("ratings", "all_strings")
@@ -113,9 +114,6 @@ def user_unmatched_ratings(users: DataFrame, rating_lookup: DataFrame) -> DataFr
     return counted.join(labels, counted["value"] == labels["_label"], "left_anti")
 
 
-# Most age bands a catalog may hold; they are ordered in one task and broadcast.
-MAX_BANDS = 100_000
-
 # Age-band labels: a closed range "18-24", an open upper band "70 o más" (70 or more,
 # also "70+"), and a lower band "menor de 18" (under 18).
 _BAND_RANGE = r"^\s*(\d+)\s*-\s*(\d+)\s*$"
@@ -136,37 +134,18 @@ def age_bands(age_lookup: DataFrame) -> DataFrame:
             .where(F.col("_low").isNotNull()))
 
 
-def non_overlapping_bands(bands: DataFrame) -> DataFrame:
-    """Cut bands so that every age falls in at most one: where two bands share ages, the
-    band starting later wins, and of bands starting at the same age the greatest code.
-
-    Runs on the band table alone, ordered in one task, so its size is checked first."""
-    size = measure(bands)
-    if not size.fits(MAX_BANDS, DEFAULT_BROADCAST_MAX_BYTES):
-        raise ValueError(f"the age catalog holds {size.rows} bands; at most {MAX_BANDS} are supported")
-    one_per_start = (bands.groupBy("_low")
-                     .agg(F.max(F.struct("age_band_code", "age_band", "_high")).alias("_b"))
-                     .select("_low", "_b.*"))
-    by_start = Window.orderBy("_low")
-    next_low = F.lead("_low").over(by_start)
-    capped = F.when(next_low.isNull(), F.col("_high")).otherwise(
-        F.when(F.col("_high").isNull(), next_low - 1).otherwise(F.least(F.col("_high"), next_low - 1)))
-    return one_per_start.withColumn("_high", capped)
-
-
 def user_age_band(dimension: DataFrame, age_lookup: DataFrame, max_bins: int = 1000) -> DataFrame:
     """Attach the age band (label and code) whose range holds the user's age.
 
-    Bands come from the age catalog's lookup and are made non-overlapping first, so each
-    user meets at most one band and the row count is unchanged. Users with no age or an
-    age outside every band get nulls.
+    Where several bands hold an age, the one that starts latest counts, and of those the
+    greatest code. Users with no age or an age outside every band get nulls.
 
-    The range join is binned: ages are cut into at most ``max_bins`` bins of equal width,
-    each band is listed once per bin it covers, and users meet the bands of their own bin
-    through a broadcast hash join (after a size check), where the range test picks the one
-    band. Ages above every closed band share the last bin with the open-ended bands.
+    Bands are found once per distinct age, by a binned range join: ages are cut into at most
+    ``max_bins`` bins of equal width, each band is listed once per bin it covers, and ages
+    meet the bands of their own bin, where the range test decides. Ages above every closed band share
+    the last bin with the open-ended bands. Users then join on their age.
     """
-    bands = non_overlapping_bands(age_bands(age_lookup))
+    bands = age_bands(age_lookup)
     top = bands.agg(F.max(F.coalesce("_high", "_low"))).first()[0]
     if top is None:
         return dimension.select(*dimension.columns, F.lit(None).cast("string").alias("age_band"),
@@ -175,13 +154,16 @@ def user_age_band(dimension: DataFrame, age_lookup: DataFrame, max_bins: int = 1
     last_bin = top // width + 1
     binned = bands.withColumn("_bin", F.explode(F.sequence(
         F.floor(F.col("_low") / width).cast("int"),
-        F.coalesce(F.floor(F.col("_high") / width).cast("int"), F.lit(last_bin)))))
+        F.greatest(F.floor(F.col("_low") / width), F.coalesce(F.floor(F.col("_high") / width), F.lit(last_bin))).cast("int"))))
     binned, _ = broadcast_if_small(binned)
-    age = F.col("Cant_Edad")
-    keyed = dimension.withColumn("_user_bin", F.least(F.floor(age / width).cast("int"), F.lit(last_bin)))
-    in_band = ((F.col("_user_bin") == F.col("_bin")) & (age >= F.col("_low"))
-               & (F.col("_high").isNull() | (age <= F.col("_high"))))
-    return keyed.join(binned, in_band, "left").select(*dimension.columns, "age_band", "age_band_code")
+    age = F.col("_age")
+    ages = dimension.select(F.col("Cant_Edad").alias("_age")).where(age.isNotNull()).distinct().withColumn(
+        "_bin", F.least(F.floor(age / width).cast("int"), F.lit(last_bin)))
+    found = (ages.join(binned, "_bin").where((age >= F.col("_low")) & (F.col("_high").isNull() | (age <= F.col("_high"))))
+             .groupBy("_age").agg(F.max(F.struct("_low", "age_band_code", "age_band")).alias("_band")))
+    found, _ = broadcast_if_small(materialize(found, "age_bands"))
+    return dimension.join(found, F.col("Cant_Edad") == age, "left").select(
+        *dimension.columns, F.col("_band.age_band").alias("age_band"), F.col("_band.age_band_code").alias("age_band_code"))
 
 
 def recode_through_groups(dimension: DataFrame, group_lookups: DataFrame,

@@ -49,6 +49,7 @@ JOBS = {
     "warehouse_full_load": jobs.warehouse_full_load_job,
     "warehouse_delta_load": jobs.warehouse_delta_load_job,
     "user_dimension_export": jobs.user_dimension_export_job,
+    "user_dimension_delta_export": jobs.user_dimension_delta_export_job,
     "catalog_backfill_days": jobs.catalog_backfill_days_job,
     "user_recode_other_catalogs": jobs.user_recode_other_catalogs_job,
     "user_age_band": jobs.user_age_band_job,

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
+from dimloom.operators import graph
 from dimloom.operators.lookup import lookup_build
 from dimloom.plans import table_jobs, users
 from dimloom.plans.users_graph import user_identity_clusters
@@ -67,6 +68,27 @@ def test_identity_clusters_follow_long_chains(spark):
     assert got[40] == (1, 40) and got[100] == (100, 1)
 
 
+def test_components_settle_in_few_rounds_on_a_bad_chain(spark, monkeypatch):
+    # A made-up chain whose two smallest ids lie at its ends and whose other ids descend.
+    ids = [1, *range(400, 2, -1), 2]
+    links = [(node, key) for key, pair in enumerate(zip(ids, ids[1:])) for node in pair]
+    rounds = []
+    one_round = graph._round
+    monkeypatch.setattr(graph, "_round", lambda *args: rounds.append(1) or one_round(*args))
+    found = graph.connected_components(spark.createDataFrame(links, "node long, key long"),
+                                       spark.createDataFrame([(i,) for i in ids], "node long"))
+    assert {r.component for r in found.collect()} == {1}
+    assert len(rounds) <= 15
+
+
+def test_band_inside_another_leaves_the_ages_around_it(spark):
+    # Made-up bands.
+    lookup = spark.createDataFrame([("18-60", "1"), ("24-29", "2")], "label string, code string")
+    dim = spark.createDataFrame([(20,), (25,), (40,), (61,)], "Cant_Edad int")
+    got = {r.Cant_Edad: r.age_band for r in users.user_age_band(dim, lookup).collect()}
+    assert got == {20: "18-60", 25: "24-29", 40: "18-60", 61: None}
+
+
 def test_approx_distinct_documents_within_five_percent(spark, data_root):
     tables = f"{data_root}/sf0.1"
     got = {r[0]: r[1] for r in table_jobs.approx_distinct_documents_job(spark, tables).collect()}
@@ -201,6 +223,6 @@ def test_age_bands_parse_labels_and_cut_overlaps(spark):
     dim = spark.createDataFrame([(a,) for a in [-1, 0, 4, 17, 18, 24, 25, 29, 30, 69, 70, 150, None]],
                                 "Cant_Edad int")
     got = {r.Cant_Edad: r.age_band_code for r in users.user_age_band(dim, lookup).collect()}
-    # "under 5" and "menor de 18" both start at 0: the greatest code ("14") keeps that start.
-    assert got == {-1: None, 0: "14", 4: "14", 17: None, 18: "1", 24: "2", 25: "2", 29: "2", 30: "3",
+    # "under 5" and "menor de 18" both start at 0: the greatest code ("14") counts for ages in both.
+    assert got == {-1: None, 0: "14", 4: "14", 17: "12", 18: "1", 24: "2", 25: "2", 29: "2", 30: "3",
                    69: "3", 70: "13", 150: "13", None: None}

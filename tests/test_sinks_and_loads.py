@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -103,9 +104,9 @@ def test_upsert_is_idempotent_and_equals_latest(spark, data_root, tmp_path):
     path = str(tmp_path / "dim")
     keyed.write_keyed_dimension(target, path, buckets=8)
     changes = users.user_incremental_extract(source, lookup, dt.date(2024, 6, 16), keep=(S.USER_ID,))
-    keyed.upsert_keyed_dimension(spark, path, changes, buckets=8, staging_root=str(tmp_path / "s1"))
+    keyed.upsert_keyed_dimension(spark, path, changes, staging_root=str(tmp_path / "s1"))
     once = sorted(map(repr, keyed.read_keyed_dimension(spark, path).collect()))
-    keyed.upsert_keyed_dimension(spark, path, changes, buckets=8, staging_root=str(tmp_path / "s2"))
+    keyed.upsert_keyed_dimension(spark, path, changes, staging_root=str(tmp_path / "s2"))
     twice = sorted(map(repr, keyed.read_keyed_dimension(spark, path).collect()))
     end = F.lit("2024-06-16 00:00:00").cast("timestamp_ntz")
     expected = users.latest_per_document(users.user_dimension(
@@ -142,3 +143,70 @@ def test_unknown_mode_fails_the_run(spark, data_root, tmp_path):
                              read_table(spark, tables, "catalog_manifest"), read_table(spark, tables, "app_users"),
                              str(tmp_path), "yes", dt.date(2024, 6, 16))
     assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 8, None])
+def test_merge_uses_the_buckets_the_table_was_written_with(spark, tmp_path, buckets):
+    # Made-up people; the merge changes one, adds one and meets one older version.
+    columns = "user_id long, Numero_Identificacion string, Fecha_Creacion timestamp_ntz, Fecha_Modificacion timestamp_ntz"
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, f"D{i}", day, None) for i in range(20)]
+    path = str(tmp_path / "dim")
+    keyed.write_keyed_dimension(spark.createDataFrame(rows, columns), path, buckets)
+    changes = [(30, "D3", day, day + dt.timedelta(days=2)), (31, "new", day, None), (32, "D4", day - dt.timedelta(days=9), None)]
+    keyed.upsert_keyed_dimension(spark, path, spark.createDataFrame(changes, columns), staging_root=str(tmp_path / "s"))
+    got = {r.Numero_Identificacion: r.user_id for r in keyed.read_keyed_dimension(spark, path).collect()}
+    assert keyed.read_keyed_dimension(spark, path).count() == 21
+    assert got == {f"D{i}": i for i in range(20)} | {"D3": 30, "new": 31}
+
+
+def test_failed_write_leaves_the_old_dataset_whole(spark, tmp_path):
+    path = f"{tmp_path}/data"
+    schema = spark.range(1).schema
+    write_csv_dataset(spark.range(5), path)
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_csv_dataset(broken, path)
+    assert read_csv_dataset(spark, path, schema).count() == 5
+
+
+def test_stopped_rerun_has_no_report(spark, data_root, tmp_path, monkeypatch):
+    tables, day = f"{data_root}/sf0.001", dt.date(2024, 6, 16)
+    _load(spark, tables, str(tmp_path), "delta", day)
+    loads.read_run_report(spark, str(tmp_path), "delta", day).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(loads, "write_datasets", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        _load(spark, tables, str(tmp_path), "delta", day)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        loads.read_run_report(spark, str(tmp_path), "delta", day).collect()
+
+
+def test_changed_users_export_reads_back_and_leaves_the_rest(spark, data_root, tmp_path):
+    tables, root = f"{data_root}/odd", str(tmp_path)
+    _load(spark, f"{data_root}/sf0.001", root, "delta", dt.date(2024, 6, 16))
+    before = _snapshot(f"{root}/delta/2024-06-15/UserLayout")
+    for _ in range(2):
+        report = table_jobs.user_dimension_delta_export_job(spark, tables, output_root=root).collect()
+        back = read_csv_dataset(spark, f"{root}/delta/2024-06-15/{report[0].dataset_name}", S.USER_DIMENSION_SCHEMA)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, table_jobs.user_incremental_extract_job(spark, tables).collect()))
+        assert back.count() == report[0].rows_written
+    assert _snapshot(f"{root}/delta/2024-06-15/UserLayout") == before
+
+
+def test_audit_shows_a_dataset_that_came_out_short(spark):
+    # Made-up lines: two of one file, one of another.
+    lines = spark.createDataFrame([("a.csv",), ("a.csv",), ("b.csv",)], "catalog_file string")
+    manifest = spark.createDataFrame([("a.csv", "A"), ("b.csv", "B")], "file_name string, dataset_name string")
+    written = spark.createDataFrame([("A", 1), ("B", 1), ("UserLayout", 4)], loads.REPORT_SCHEMA)
+    got = {r.dataset_name: tuple(r)[1:] for r in loads.load_audit_counts(lines, manifest, spark.range(4), written).collect()}
+    assert got == {"A": (2, 1, 1), "B": (1, 1, 0), "UserLayout": (4, 4, 0)}
+
+
+def test_partitioned_intermediates_come_in_few_files(spark):
+    rows = spark.range(0, 4000, 1, 40).select((F.col("id") % 5).alias("day"), "id")
+    stored = loads._materialise(rows, ("day",))
+    assert stored.count() == 4000 and len(stored.inputFiles()) <= 10
