@@ -83,7 +83,9 @@ def fingerprint(text: str | None) -> str:
     whole = int(hashes.sums[-1] % PRIMES[0]) << 31 | int(PrefixHashes(data, PRIMES[1]).sums[-1] % PRIMES[1])
     places = np.arange(1, len(data) // _step(len(data)) + 1) * _step(len(data))
     front = hashes.sums[places] % PRIMES[0]
-    back = hashes.spans(len(data) - places, np.full(len(places), len(data)), len(data))
+    # As if each span began at the start of the text, so that texts of other lengths compare.
+    back = (hashes.sums[-1] - hashes.sums[len(data) - places]) % PRIMES[0] * _powers(PRIMES[0], len(data) + 1)[places] % PRIMES[0]
+    back = back * pow(BASE, -len(data), PRIMES[0]) % PRIMES[0]
     return ":".join([f"{len(data):x}", f"{whole:016x}", *("".join(f"{x:08x}" for x in side) for side in (front.tolist(), back.tolist()))])
 
 
