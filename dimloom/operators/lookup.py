@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,20 @@ def lookup_build(conformed: DataFrame, group_id: int = S.RATING_GROUP) -> DataFr
     return lookup_build_all_groups(one_group).select(LABEL, CODE)
 
 
+def lookup_by_day(conformed: DataFrame, asked: DataFrame, group_id: int = S.RATING_GROUP) -> DataFrame:
+    """The code that each day's lookup gives a label: ``label``, ``day``, ``code``, null for none.
+
+    ``asked`` names the labels and days. A day's lookup covers the rows up to its end. Rows and
+    questions are reduced to one per label and day first, so a label's window holds as many rows as there are days.
+    """
+    known = (_usable(conformed).where(F.col(S.GROUP) == F.lit(group_id))
+             .groupBy(F.col(S.DESC).alias(LABEL), F.to_date(S.CREATED).alias("day")).agg(_winner().alias("best")))
+    days = asked.select(LABEL, "day").distinct().withColumn("asked", F.lit(True)).join(known, [LABEL, "day"], "full")
+    up_to_day = Window.partitionBy(LABEL).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("best", F.max("best").over(up_to_day)).where("asked")
+            .select(LABEL, "day", F.col("best.key.text").alias(CODE)))
+
+
 def recode_columns(df: DataFrame, lookup: DataFrame, columns: Iterable[str],
                    label: str = LABEL, code: str = CODE) -> DataFrame:
     """Swap values equal to a lookup label, byte for byte, for that label's code.

@@ -490,3 +490,68 @@ EXPECTED_SQL["user_recode_other_catalogs"] = USER_RECODE_OTHER_CATALOGS_SQL
 EXPECTED_SQL["user_age_band"] = USER_AGE_BAND_SQL
 EXPECTED_SQL["user_dimension_delta_export"] = USER_DIMENSION_DELTA_EXPORT_SQL
 EXPECTED_SQL["catalog_passing_lines"] = CATALOG_PASSING_LINES_SQL
+
+# Every pair of entry time and load that carried it, cut to the earliest request.
+CATALOG_LOAD_LAG_SQL = "WITH " + _PARSED_LINES.lstrip() + """,
+entries AS (SELECT group_id, ts AS entry_time, count(*) AS n FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2),
+requested AS (
+    SELECT request_id, timezone('UTC', requested_at) AS asked_at, coalesce(load_only_delta = 'yes', false) AS delta,
+           CASE WHEN as_of IS NULL THEN CAST(timezone('UTC', requested_at) AS DATE)
+                WHEN regexp_full_match(as_of, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(as_of, '%Y-%m-%d') AS DATE) END AS day
+    FROM load_requests
+),
+carried AS (
+    SELECT e.*, r.request_id, r.asked_at,
+           row_number() OVER (PARTITION BY e.group_id, e.entry_time ORDER BY r.asked_at, r.request_id) AS rn
+    FROM entries e LEFT JOIN requested r
+      ON e.entry_time <= r.asked_at
+     AND e.entry_time >= CASE WHEN r.delta THEN r.day - INTERVAL 1 DAY ELSE TIMESTAMP '2020-01-01' END
+     AND e.entry_time < CASE WHEN r.delta THEN CAST(r.day AS TIMESTAMP) ELSE r.day + INTERVAL 1 DAY END
+)
+SELECT group_id, entry_time, n AS rows, request_id,
+       date_diff('day', CAST(entry_time AS DATE), CAST(asked_at AS DATE)) AS wait_days
+FROM carried WHERE rn = 1"""
+
+# The rating lookup of every day on which a user was exported, against the current one.
+USER_RATING_REFRESH_SQL = _WITH_LOOKUPS + """,
+exported AS (
+    SELECT *, CAST(coalesce(updated_at, created_at) AS DATE) + 1 AS load_day FROM app_users
+    WHERE document IS NOT NULL AND coalesce(updated_at, created_at) < TIMESTAMP '2024-06-16'
+),
+asked AS (SELECT load_day, lower(vpc_desarrollo) AS label FROM exported
+          UNION SELECT load_day, lower(vpc_fidelizacion) FROM exported),
+issued AS (
+    SELECT load_day, label, code FROM (
+        SELECT a.load_day, a.label, c.Codigo_Caracteristica_Op AS code,
+               row_number() OVER (
+                   PARTITION BY a.load_day, a.label
+                   ORDER BY c.Fecha_Creacion DESC,
+                            CASE WHEN regexp_full_match(c.Codigo_Caracteristica_Op, '-?[0-9]+') THEN 1 ELSE 0 END DESC,
+                            TRY_CAST(c.Codigo_Caracteristica_Op AS HUGEINT) DESC NULLS LAST,
+                            c.Codigo_Caracteristica_Op DESC) AS rn
+        FROM asked a JOIN conformed c
+          ON c.Caracteristica_Desc = a.label AND c.Fecha_Creacion < CAST(a.load_day + 1 AS TIMESTAMP)
+        WHERE c.Grupo_Caracteristica_Id = 10 AND c.Codigo_Caracteristica_Op IS NOT NULL
+    ) WHERE rn = 1
+),
+both_codes AS (
+    SELECT u.user_id, u.age AS Cant_Edad, u.created_at AS Fecha_Creacion, u.updated_at AS Fecha_Modificacion,
+           u.document AS Numero_Identificacion, u.document_type AS Tipo_Identificacion_Cd,
+           u.email AS Email_Txt, u.family_type AS Tipo_Familia_Txt, u.first_name AS Primer_Nombre_Txt,
+           u.fullname AS Nombre_Completo_Txt,
+           coalesce(d.code, lower(u.vpc_desarrollo), '-1') AS Vpc_Desarrollo_Op,
+           coalesce(f.code, lower(u.vpc_fidelizacion), '-1') AS Vpc_Fidelizacion_Op,
+           coalesce(di.code, lower(u.vpc_desarrollo), '-1') AS issued_desarrollo,
+           coalesce(fi.code, lower(u.vpc_fidelizacion), '-1') AS issued_fidelizacion
+    FROM exported u
+    LEFT JOIN lk d ON lower(u.vpc_desarrollo) = d.label
+    LEFT JOIN lk f ON lower(u.vpc_fidelizacion) = f.label
+    LEFT JOIN issued di ON lower(u.vpc_desarrollo) = di.label AND di.load_day = u.load_day
+    LEFT JOIN issued fi ON lower(u.vpc_fidelizacion) = fi.label AND fi.load_day = u.load_day
+)
+SELECT * FROM both_codes
+WHERE issued_desarrollo <> Vpc_Desarrollo_Op OR issued_fidelizacion <> Vpc_Fidelizacion_Op"""
+
+EXPECTED_SQL["catalog_load_lag"] = CATALOG_LOAD_LAG_SQL
+EXPECTED_SQL["user_rating_refresh"] = USER_RATING_REFRESH_SQL

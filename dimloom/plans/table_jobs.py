@@ -18,7 +18,7 @@ from dimloom import schemas as S
 from dimloom.functions.parsing import normalise_code, parse_timestamp
 from dimloom.functions.text import fill_null_sentinel, lowercase_columns
 from dimloom.operators import filters, history, lookup, projections, quality
-from dimloom.plans import catalogs, loads, users, users_graph
+from dimloom.plans import catalogs, load_lag, loads, users, users_graph
 from dimloom.plans.defaults import (
     BACKFILL_FIRST_DAY,
     BACKFILL_LAST_DAY,
@@ -31,7 +31,7 @@ from dimloom.plans.defaults import (
     USERS_TABLE,
 )
 from dimloom.session import new_run_dir
-from dimloom.sources.csv_sink import write_csv_dataset
+from dimloom.sources.csv_sink import read_csv_dataset, write_csv_dataset
 from dimloom.sources.tables import read_table
 
 # Catalog group through which each further user column is recoded: household type
@@ -277,6 +277,23 @@ def user_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return users_graph.user_identity_clusters(_users(spark, root))
 
 
+def person_dimension_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY) -> DataFrame:
+    """One dimension record per person, merged from all of the person's user rows."""
+    return users_graph.person_dimension(_users(spark, root), rating_lookup(spark, root, as_of))
+
+
+def user_rating_refresh_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY,
+                            output_root: str | None = None) -> DataFrame:
+    """Write the dimension rows whose exported rating codes went stale as a CSV dataset.
+
+    Returns the dataset as written.
+    """
+    out = f"{output_root or new_run_dir(spark, 'user_rating_refresh')}/UserRatingRefresh"
+    stale = users.user_rating_refresh(_users(spark, root), conformed_full(spark, root, as_of), as_of)
+    write_csv_dataset(stale, out)
+    return read_csv_dataset(spark, out, stale.schema)
+
+
 def approx_distinct_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct documents per document type."""
     return quality.approx_distinct_per_group(_users(spark, root), "document_type", S.USER_DOCUMENT,
@@ -359,3 +376,8 @@ def load_request_resolve_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw load requests resolved to mode, load day, window, status and rerun flag."""
     return loads.resolve_load_requests(read_table(spark, root, REQUESTS_TABLE))
 
+
+
+def catalog_load_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long dated catalog entries waited until a requested load carried them."""
+    return load_lag.catalog_load_lag(_lines(spark, root), _manifest(spark, root), read_table(spark, root, REQUESTS_TABLE))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from dimloom import schemas as S
 from dimloom.functions.text import change_time, fill_null_sentinel, lowercase_columns
-from dimloom.functions.windows import LoadWindow, delta_window
+from dimloom.functions.windows import LoadWindow, as_date, delta_window, ntz_literal
 from dimloom.operators.filters import user_extract
 from dimloom.operators.joins import broadcast_if_small
-from dimloom.operators.lookup import CODE, LABEL, recode_columns
+from dimloom.operators.lookup import CODE, LABEL, lookup_build, lookup_by_day, recode_columns
 from dimloom.operators.materialize import materialize
 from dimloom.operators.projections import user_rename
 
@@ -33,7 +33,14 @@ def user_dimension(users: DataFrame, rating_lookup: DataFrame, scope: str = "rat
     """
     if scope not in RECODE_SCOPES:
         raise ValueError(f"scope must be one of {RECODE_SCOPES}, got {scope!r}")
-    renamed = user_rename(user_extract(users, keep=keep), keep=keep)
+    return conform_users(user_extract(users, keep=keep), rating_lookup, scope, keep)
+
+
+def conform_users(extracted: DataFrame, rating_lookup: DataFrame, scope: str = "ratings",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename, lower-case, recode and default the source columns as :func:`user_dimension` does,
+    for every row."""
+    renamed = user_rename(extracted, keep=keep)
     lowered = lowercase_columns(renamed, S.RATING_COLUMNS)
     if scope == "ratings":
         targets = list(S.RATING_COLUMNS)
@@ -68,6 +75,34 @@ def user_incremental_extract(users: DataFrame, rating_lookup: DataFrame,
     return user_dimension(changed, rating_lookup, keep=keep)
 
 
+def user_rating_refresh(users: DataFrame, conformed: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Dimension rows of users whose exported rating codes went stale.
+
+    A user was last exported by the load of the day after its change time, with that day's
+    rating lookup. Returned are the users for whom the lookup of ``as_of`` gives another code for either
+    rating: ``user_id``, the dimension's columns with current codes, and both issued codes.
+    ``conformed`` holds the catalogs over the full window of ``as_of``.
+
+    Issued codes are found once per distinct rating and day, not per user.
+    """
+    issued = {f"issued_{name.removeprefix('vpc_')}": name for name in S.RATING_SOURCE_COLUMNS}
+    day = F.date_add(F.to_date(change_time()), 1)
+
+    def dated(name: str) -> F.Column:
+        return F.concat(day.cast("string"), F.lit("|"), F.lower(F.col(name)))
+
+    exported = users.where(F.col(S.USER_DOCUMENT).isNotNull() & (change_time() < ntz_literal(as_date(as_of))))
+    asked = exported.select(day.alias("day"), F.explode(F.array(*map(F.lower, S.RATING_SOURCE_COLUMNS))).alias(LABEL)).where(
+        F.col(LABEL).isNotNull())
+    codes = lookup_by_day(conformed, asked).select(
+        F.concat(F.col("day").cast("string"), F.lit("|"), F.col(LABEL)).alias(LABEL), F.coalesce(CODE, LABEL).alias(CODE))
+    keep = (S.USER_ID, *issued)
+    current = user_dimension(exported.withColumns({new: dated(name) for new, name in issued.items()}), lookup_build(conformed), keep=keep)
+    both = fill_null_sentinel(recode_columns(current, codes, issued), issued, S.MISSING_RATING)
+    stale = [F.col(old) != F.col(new) for old, new in zip(issued, S.RATING_COLUMNS, strict=True)]
+    return both.where(stale[0] | stale[1]).select(S.USER_ID, *S.USER_DIMENSION_COLUMNS, *issued)
+
+
 def latest_per_document(dimension: DataFrame) -> DataFrame:
     """One current row per document: the latest change time wins, then the larger user id.
 

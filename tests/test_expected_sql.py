@@ -54,6 +54,8 @@ JOBS = {
     "user_recode_other_catalogs": jobs.user_recode_other_catalogs_job,
     "user_age_band": jobs.user_age_band_job,
     "catalog_passing_lines": jobs.catalog_passing_lines_job,
+    "catalog_load_lag": jobs.catalog_load_lag_job,
+    "user_rating_refresh": jobs.user_rating_refresh_job,
 }
 SLOW = {"catalog_backfill_days"}
 

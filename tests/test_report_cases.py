@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from dimloom.plans import users
+from dimloom.plans import users, users_graph
 
 
 def test_signups_count_users_with_a_known_rating(spark):
@@ -22,3 +22,20 @@ def test_unmatched_ratings_skip_known_labels_nulls_and_users_without_document(sp
     lookup = spark.createDataFrame([("high", "3")], "label string, code string")
     got = {tuple(r) for r in users.user_unmatched_ratings(source, lookup).collect()}
     assert got == {("Vpc_Desarrollo_Op", "odd", 2), ("Vpc_Fidelizacion_Op", "odd ", 1), ("Vpc_Fidelizacion_Op", "", 1)}
+
+
+def test_person_takes_each_column_from_its_latest_filled_row(spark):
+    day = dt.datetime
+    # Made-up persons: rows 1, 2 and 3 share a document or an e-mail; row 4 has nothing usable.
+    rows = [(1, 30, day(2021, 1, 1), None, " D1 ", "CC", "a@b.co", "x", "Ana", "Ana B", "HIGH", None),
+            (2, None, day(2022, 1, 1), day(2023, 1, 1), "D1", " ", "c@d.co", None, "", "Ana C", None, "odd"),
+            (3, 31, day(2020, 5, 1), day(2023, 1, 1), "000", None, "C@D.co ", None, None, None, None, None),
+            (4, 5, day(2024, 1, 1), None, None, None, None, None, None, None, None, None)]
+    source = spark.createDataFrame(rows, "user_id long, age int, created_at timestamp_ntz, updated_at timestamp_ntz, document string, "
+                                         "document_type string, email string, family_type string, first_name string, fullname string, "
+                                         "vpc_desarrollo string, vpc_fidelizacion string")
+    lookup = spark.createDataFrame([("high", "3")], "label string, code string")
+    got = {tuple(r) for r in users_graph.person_dimension(source, lookup).collect()}
+    assert got == {
+        (1, 3, 31, day(2020, 5, 1), day(2023, 1, 1), "D1", "CC", "C@D.co ", "x", "Ana", "Ana C", "3", "odd"),
+        (4, 1, 5, day(2024, 1, 1), day(2024, 1, 1), None, None, None, None, None, None, "-1", "-1")}
