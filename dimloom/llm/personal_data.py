@@ -30,11 +30,13 @@ _RUNS = {
     "card": re.compile(r"[0-9 -]+"),
     "phone": re.compile(r"[+0-9 ().-]+"),
 }
+# Only matches with a group count: one that ends before it skips a stretch that no match can begin
+# in, so that the time grows with a run's length and not with its square.
 _FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
-    "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?"),
+    "ip": re.compile(r"[0-9]++((?:\.[0-9]++){3})?"),
+    "card": re.compile(r"([0-9](?:[ -]?[0-9])+)"),
+    "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
 # Addresses that name a user, and values that follow a word announcing them.
 _URL = re.compile(r"[a-z]+://[^\s/@:]+(?::[^\s/@]*)?@[^\s/@]+(?:/[^\s]*)?")
@@ -121,7 +123,7 @@ def spans_of(text: str | None) -> list[tuple[int, str, int]]:
         while start > done[kind] and _RUNS[kind].match(text[start - 1]):
             start -= 1
         end = _RUNS[kind].match(text, begin).end()
-        found += [(m.start(), kind, m.end()) for m in _FORMS[kind].finditer(text, start, end) if _valid(kind, m[0])]
+        found += [(m.start(), kind, m.end()) for m in _FORMS[kind].finditer(text, start, end) if m[1] and _valid(kind, m[0])]
         done[kind] = end
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 

@@ -88,6 +88,9 @@ def test_plain_personal_data_matches_its_patterns(spark):
     for text in [*texts, *(t for _, t in rows_of(corpus(spark)) if t)]:
         expected = {(m.start(), kind, m.end()) for kind, p in patterns.items() for m in re.finditer(p, text) if passes(kind, m[0])}
         assert {s for s in spans_of(text) if s[1] in patterns} == expected
+    # Unbroken runs of a million characters.
+    long = "1." + "2" * 10**6 + " x@" + "b" * 10**6 + "@c.d " + "a" * 10**6
+    assert [s for s in spans_of(long) if s[1] in ("email", "ip")] == [(10**6 + 5, "email", 2 * 10**6 + 9)]
     text = "password=2b6e1f19a9 IBAN: DE89 3704 0044 0532 0130 00 https://bob:pw@host.org/x"
     assert masked(text, spans_of(text)) == "password=<secret> IBAN: <iban> <url>"
     assert find_personal_data(corpus(spark)).count() == 17 and find_personal_data(empty(spark)).count() == 0
