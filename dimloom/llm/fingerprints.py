@@ -2,13 +2,15 @@
 
 The hash of a text's first i bytes is a polynomial in a fixed base, modulo a prime. With the
 hashes of all prefixes, the hash of any span follows in one step, so two spans can be compared
-without reading them, and the longest stretch that two texts share from given places on is
-found by binary search. A fingerprint keeps the hashes at some evenly spaced places, counted
-from the front and from the back, which is enough to tell how much two texts have in common.
+without reading them. A fingerprint keeps the hashes at some places that the text itself
+chooses: the same stretch has the same places wherever it stands. From two fingerprints follows
+which stretches between places both texts hold. The hashes of a few bytes after each place are
+kept too: in texts with many scattered edits, their share tells how much is still in common.
 """
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
 from functools import lru_cache
 
 import numpy as np
@@ -17,11 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.textarrays import mix
+
 # The largest primes below 2**31. The second guards the comparison of whole texts.
 PRIMES = (2147483647, 2147483629)
 BASE = 911382323
-# A fingerprint holds at most this many places from either end.
-PLACES = 32
+# A fingerprint holds about half as many places to as many; repetitive texts may have some more.
+PLACES = 64
+# Bytes that decide whether a place is chosen, and the shortest inner stretch that counts as shared.
+WINDOW, SHORTEST = 8, 16
+# Bytes after each place that are hashed on their own. Their hashes are cut to 24 bits.
+SAMPLE = 32
 # Sums of so many terms below 2**40 stay within 64 bits.
 _BLOCK = 1 << 23
 _tables: dict[int, np.ndarray] = {}
@@ -70,47 +78,92 @@ class PrefixHashes:
         return low
 
 
-def _step(length: int) -> int:
-    """The spacing of places: a power of two, so that the wider of two spacings fits both texts."""
-    return 1 << max(0, (length // PLACES).bit_length())
+def _places(text: bytes) -> np.ndarray:
+    """Places in ``text``, both ends among them, that depend on the bytes around them only.
+
+    A place is chosen where the hash of the bytes that follow is the smallest within ``reach``
+    on either side. What is smallest within a wide reach is so within a narrow one, so a longer text's
+    places are among those of a shorter one that holds the same stretch. Stretches that repeat themselves have no
+    smallest hash and get evenly spaced places. In a short text every byte is a place."""
+    if len(text) < PLACES:
+        return np.arange(len(text) + 1)
+    reach = 1 << max(1, (len(text) // PLACES).bit_length() - 1)
+    ranks = np.empty(len(text) - WINDOW + 1, np.uint32)
+    windows = np.ndarray(len(ranks), np.uint64, text, strides=(1,))
+    for at in range(0, len(ranks), _BLOCK):
+        ranks[at:at + _BLOCK] = mix(windows[at:at + _BLOCK]) >> np.uint64(32)
+    least, width = ranks, 1  # the smallest of ``width`` ranks from each place on
+    while width < reach:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    middle = ranks[reach:len(ranks) - reach]
+    chosen = np.flatnonzero((middle < least[:len(middle)]) & (middle <= least[reach + 1:])) + reach
+    places = np.concatenate([[0], chosen, [len(text)]])
+    wide = np.flatnonzero(np.diff(places) > 8 * reach)
+    return np.unique(np.concatenate([places, *(np.arange(places[i], places[i + 1], 2 * reach) for i in wide)]))
 
 
 def fingerprint(text: str | None) -> str:
-    """Length, whole hash, then the hashes of the first and of the last 1, 2, ... steps, in
-    hexadecimal. Equal texts have equal fingerprints; a null text counts as empty."""
+    """Length and whole hash in hexadecimal, then the places and the hashes of the text up to them,
+    in base 64. Equal texts have equal fingerprints; a null text counts as empty."""
     data = (text or "").encode()
     hashes = PrefixHashes(data)
     whole = int(hashes.sums[-1] % PRIMES[0]) << 31 | int(PrefixHashes(data, PRIMES[1]).sums[-1] % PRIMES[1])
-    places = np.arange(1, len(data) // _step(len(data)) + 1) * _step(len(data))
-    front = hashes.sums[places] % PRIMES[0]
-    # As if each span began at the start of the text, so that texts of other lengths compare.
-    back = (hashes.sums[-1] - hashes.sums[len(data) - places]) % PRIMES[0] * _powers(PRIMES[0], len(data) + 1)[places] % PRIMES[0]
-    back = back * pow(BASE, -len(data), PRIMES[0]) % PRIMES[0]
-    return ":".join([f"{len(data):x}", f"{whole:016x}", *("".join(f"{x:08x}" for x in side) for side in (front.tolist(), back.tolist()))])
+    places = _places(data)
+    samples = hashes.spans(places, np.minimum(places + SAMPLE, len(data)), len(data))
+    # As if each prefix ended and each sample began at the start of the text, so that it doesn't matter where they stand.
+    sums = hashes.sums[places] % PRIMES[0] * _powers(PRIMES[0], len(data) + 1)[len(data) - places] % PRIMES[0]
+    sums, samples = np.stack([sums, samples]) * pow(BASE, -len(data), PRIMES[0]) % PRIMES[0]
+    # Byte by byte, as the high bytes of most places are zero and compress well.
+    planes = np.stack([places, sums, samples & 0xFFFFFF]).astype("<u4").view(np.uint8).reshape(3, -1, 4).transpose(0, 2, 1)
+    return f"{len(data):x}:{whole:016x}:{b64encode(planes.tobytes()).decode()}"
 
 
 @lru_cache(maxsize=64)
-def _read(mark: str) -> tuple[int, str, str, str]:
-    length, whole, front, back = mark.split(":")
-    return int(length, 16), whole, front, back
+def _read(mark: str) -> tuple[int, str, np.ndarray, np.ndarray, np.ndarray]:
+    length, whole, packed = mark.split(":")
+    planes = np.frombuffer(b64decode(packed), np.uint8).reshape(3, 4, -1)
+    places, sums, samples = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0].astype(np.int64)
+    return int(length, 16), whole, places, sums, samples
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray) -> int:
+    """How many bytes lie in at least one of the stretches."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    return int(np.maximum(ends - np.maximum(starts, np.concatenate([[0], ends[:-1]])), 0).sum())
 
 
 def likeness_of(one: str, other: str) -> float:
-    """The share of the longer text that both have in common at the front and at the back, 0 to 1.
+    """The share of the longer text that both have in common, 0 to 1, wherever it stands.
 
-    Measured in whole steps of the fingerprints; exactly 1 only for equal texts."""
-    (n, whole, *sides), (m, other_whole, *other_sides) = _read(one), _read(other)
+    The larger of two measures: the whole stretches between places that both texts hold, of which an edit costs the
+    one around it, and an estimate from the samples, which many scattered edits lower only by
+    what they touch. Exactly 1 only for equal texts."""
+    (n, whole, places, sums, samples), (m, other_whole, other_places, other_sums, other_samples) = _read(one), _read(other)
     if (n, whole) == (m, other_whole):
         return 1.0
-    step, shared = max(_step(n), _step(m)), 0
-    for mine, theirs in zip(sides, other_sides, strict=True):
-        a, b = step // _step(n), step // _step(m)
-        low, high = 0, min(n, m) // step
-        while low < high:
-            k = (low + high + 1) // 2
-            same = mine[8 * (k * a - 1):8 * k * a] == theirs[8 * (k * b - 1):8 * k * b]
-            low, high = (k, high) if same else (low, k - 1)
-        shared += low * step
+    # Between two pairs of places equally far apart, the texts are equal if what the hashes differ
+    # by, moved to a common start, is the same at both.
+    apart = other_places - places[:, None]
+    differ = (other_sums - sums[:, None]) * _powers(PRIMES[0], n + 1)[places][:, None] % PRIMES[0]
+    keys = ((apart << 31) + differ).ravel()
+    ranked = np.sort(keys)
+    repeated = ranked[1:][ranked[1:] == ranked[:-1]]
+    _, at, other_at = np.intersect1d(samples, other_samples, return_indices=True)
+    # Each sample stands for the stretch up to the next place. The wider spaced places are among the others.
+    mine, theirs = np.diff(places, append=n)[at].sum(), np.diff(other_places, append=m)[other_at].sum()
+    sampled = min(int(max(mine, theirs)), n, m)
+    if not len(repeated):
+        return min(sampled, max(n, m) - 1) / max(n, m)
+    # Pairs are in the order of their places, so the first and last with a key are a stretch's ends.
+    at = np.flatnonzero(np.isin(keys, repeated))
+    at = at[np.argsort(keys[at], kind="stable")]
+    begins = np.flatnonzero(np.concatenate([[True], keys[at[1:]] != keys[at[:-1]]]))
+    first, last = at[begins], at[np.append(begins[1:], len(at)) - 1]
+    starts, ends = places[first // len(other_places)], places[last // len(other_places)]
+    long = (ends - starts >= SHORTEST) | (first == 0) | (last == len(keys) - 1)
+    starts, ends, moved = starts[long], ends[long], apart.ravel()[first[long]]
+    shared = max(sampled, min(_covered(starts, ends), _covered(starts + moved, ends + moved)))
     return min(shared, max(n, m) - 1) / max(n, m)
 
 

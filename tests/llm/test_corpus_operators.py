@@ -209,6 +209,22 @@ def test_fingerprints_tell_how_much_is_shared(spark):
     assert fingerprints.fingerprint_texts(corpus(spark), mark="text").where("mark is null").count() == 0
 
 
+def test_fingerprints_see_past_edits():
+    mark, like = fingerprints.fingerprint, fingerprints.likeness_of
+    own = prose(1, 1005).split()
+    ends = mark(" ".join(["first", *own[1:-1], "last"]))
+    scattered = mark(" ".join("edited" if i % 100 == 50 else w for i, w in enumerate(own)))
+    dense = mark(" ".join("edited" if i % 20 == 10 else w for i, w in enumerate(own)))
+    moved = mark(" ".join(own[500:] + own[:500]))
+    one = mark(" ".join(own))
+    assert like(one, ends) > 0.85 and like(one, scattered) > 0.75 and like(one, dense) > 0.4 and like(one, moved) > 0.85
+    assert all(like(one, x) == like(x, one) for x in (ends, scattered, dense, moved))
+    # A part of a longer text, repeated characters, and short texts.
+    assert 0.2 < like(one, mark(" ".join(own[300:600]))) < 0.32
+    assert like(mark("x" * 3000), mark("x" * 2900 + "y")) > 0.9
+    assert like(mark("a short line"), mark("a short lime")) > 0.5 and like(mark("a short line"), mark("nothing alike")) < 0.2
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark):
     for docs in (empty(spark), corpus(spark)):
         columns = docs.columns
