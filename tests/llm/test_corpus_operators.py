@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from dimloom.llm import byte_bpe, data_mixing, fingerprints, sharding, token_counts
+from dimloom.llm import byte_bpe, data_mixing, fingerprints, jaccard_join, sharding, token_counts
 from dimloom.llm.jaccard_join import near_duplicate_groups
 from dimloom.llm.lm_scoring import score_texts
 from dimloom.llm.personal_data import _luhn, find_personal_data, masked, spans_of
@@ -51,7 +51,9 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert remove_repeated_passages(empty(spark)).count() == 0
 
 
-def test_near_duplicates_group_as_all_pairs_would(spark):
+@pytest.mark.parametrize("most", [jaccard_join.BLOCK_SHINGLES, 60])
+def test_near_duplicates_group_as_all_pairs_would(spark, monkeypatch, most):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", most)
     # A hundred made-up variants of one text, linked in part only, besides the odd rows.
     variants = [(100 + i, prose(9, 60).replace("stone", prose(i, 1), 1 + i % 9)) for i in range(100)]
     docs = corpus(spark).select("doc_id", "text").unionByName(spark.createDataFrame(variants, "doc_id long, text string"))
@@ -73,6 +75,24 @@ def test_near_duplicates_group_as_all_pairs_would(spark):
     assert near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_counting_tasks_hold_a_bounded_number_of_shingles(spark, monkeypatch):
+    held, cut = [], jaccard_join._segments
+
+    def noted(*args):
+        segments, sizes = cut(*args), Counter()
+        for r in segments.collect():
+            sizes[r.fragment, r.block, r.part] += len(jaccard_join._split(r.sets)[-1])
+        held.append(max(sizes.values(), default=0))
+        return segments
+
+    monkeypatch.setattr(jaccard_join, "_segments", noted)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 500)
+    # Made-up pairs of near copies: every second text is a centre.
+    docs = spark.createDataFrame([(i, prose(i // 2, 60) + f" end{i % 2}") for i in range(400)], "doc_id long, text string")
+    assert near_duplicate_groups(docs).select("component_id").distinct().count() == 200
+    assert 0 < max(held) < 2 * 500
+
+
 def test_plain_personal_data_matches_its_patterns(spark):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
