@@ -39,15 +39,16 @@ _FORMS = {
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
 # Addresses that name a user, and values that follow a word announcing them.
-_URL = re.compile(r"[a-z]+://[^\s/@:]+(?::[^\s/@]*)?@[^\s/@]+(?:/[^\s]*)?")
+_URL = re.compile(r"[A-Za-z]+://[^\s/@:]+(?::[^\s/@]*)?@[^\s/@]+(?:/[^\s]*)?")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
-_ACCOUNT = re.compile(r"(?: (?:no|number|nr))?[.:#= ]{1,3}([0-9]{6,17})(?![0-9A-Za-z])")
+_ACCOUNT = re.compile(r"(?: (?i:no|number|nr))?[.:#= ]{1,3}([0-9]{6,17})(?![0-9A-Za-z])")
 _SECRET = re.compile(r" ?[=:] ?[\"']?([^\s,;\"']{8,})")
 _ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
 _SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
-_CUES = {"iban": ("IBAN",), "account": ("account", "Account", "acct", "Acct"),
-         "secret": ("password", "passwd", "api_key", "apikey", "secret_key", "token", "AKIA")}
+# In small letters; they announce a value however they are capitalised, but access keys begin with AKIA only.
+_CUES = {"iban": ("iban",), "account": ("account", "acct"),
+         "secret": ("password", "passwd", "api_key", "apikey", "secret_key", "token", "akia")}
 
 
 @cache
@@ -97,12 +98,19 @@ def _after_cue(text: str, kind: str, begin: int, end: int) -> tuple[int, int] |
             if text[stop - 1] != " " and _valid_iban(text[found.start():stop]):
                 return found.start(), stop
         return None
+    if text[begin:end] != "AKIA" and text[begin:end].lower() == "akia":
+        return None
     if found := kind == "secret" and _ACCESS_KEY.match(text, begin):
         return found.span()
     found = (_ACCOUNT if kind == "account" else _SECRET).match(text, end)
     return found and found.span(1)
 
 
+def _small_letters(text: str) -> str:
+    """``text`` with A-Z lower-cased and nothing else, so that every character keeps its place."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 def spans_of(text: str | None) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of all personal data in ``text``, in characters, end exclusive.
 
@@ -110,7 +118,7 @@ def spans_of(text: str | None) -> list[tuple[int, str, int]]:
     """
     found = []
     done = dict.fromkeys(KINDS, 0)  # up to where each kind has been looked for
-    for last, (kind, length) in _anchors().iter(text or ""):
+    for last, (kind, length) in _anchors().iter(_small_letters(text or "")):
         begin = last + 1 - length
         if begin < done[kind]:
             continue

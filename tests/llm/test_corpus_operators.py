@@ -113,6 +113,12 @@ def test_plain_personal_data_matches_its_patterns(spark):
     assert [s for s in spans_of(long) if s[1] in ("email", "ip")] == [(10**6 + 5, "email", 2 * 10**6 + 9)]
     text = "password=2b6e1f19a9 IBAN: DE89 3704 0044 0532 0130 00 https://bob:pw@host.org/x"
     assert masked(text, spans_of(text)) == "password=<secret> IBAN: <iban> <url>"
+    # Made-up values after announcing words in other spellings; a letter that grows when lower-cased comes first.
+    for text, expected in [("İ Password: 2b6e1f19a9", "İ Password: <secret>"), ("PASSWORD=2b6e1f19a9", "PASSWORD=<secret>"),
+                           ("Token: 2b6e1f19a9", "Token: <secret>"), ("API_KEY=2b6e1f19a9", "API_KEY=<secret>"),
+                           ("Iban DE89 3704 0044 0532 0130 00", "Iban <iban>"), ("ACCOUNT NUMBER: 1234567", "ACCOUNT NUMBER: <account>"),
+                           ("HTTPS://bob:pw@host/x", "<url>"), ("Slovakia: population", "Slovakia: population")]:
+        assert masked(text, spans_of(text)) == expected
     assert find_personal_data(corpus(spark)).count() == 17 and find_personal_data(empty(spark)).count() == 0
 
 
