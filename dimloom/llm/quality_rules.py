@@ -9,6 +9,8 @@ whose histograms say little, are not compared.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +24,9 @@ MAX_REPEATED_PERCENT = 50
 MIN_WORDS_CHARACTERS, MAX_CHARACTER_DISTANCE = 50, 0.32
 MIN_WORDS_COMMON, MAX_COMMON_DISTANCE = 150, 0.28
 
+# Documents from which a language without a word list has a reference.
+MIN_DOCUMENTS = 100
+
 # The commonest words of each language.
 COMMON_WORDS = {
     "en": "the of and to a in that is was for with as on be by it at from this are or an have not",
@@ -43,6 +48,9 @@ _SYMBOLS = _CLASSES.index("#*$%&|<>")
 # What the counts of one text sum to in the references, rounding aside.
 _WEIGHT = 1_000_000
 
+# Histograms of characters and, where there is a word list, of common words, by language.
+References = dict[str, tuple[np.ndarray, np.ndarray | None]]
+
 QUALITY = ("struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,"
            "character_distance:double,common_word_distance:double,base_failed:boolean,kept:boolean>")
 
@@ -77,41 +85,51 @@ def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((divergence(p) + divergence(np.broadcast_to(q, p.shape))) / 2, 0, 1))
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Both histograms summed over all documents of each language in ``COMMON_WORDS``. Every
-    document weighs the same, so a few very long ones don't set the norm.
+def _languages(tags: pa.Array) -> np.ndarray:
+    """The language of each tag: ``en`` for ``EN``, ``en-US`` and ``en_GB``. Null stays null."""
+    return np.array([tag and tag.lower().replace("_", "-").split("-")[0] for tag in tags.to_pylist()], object)
+
+
+def language_references(docs: DataFrame) -> References:
+    """Both histograms summed over all documents of each language. Every document weighs the
+    same, so a few very long ones don't set the norm. A language outside ``COMMON_WORDS`` has only that of
+    characters, and only from ``MIN_DOCUMENTS`` documents on.
 
     One row of some eighty counts per task and language is summed up."""
     size = _WITHIN + len(_LISTED) + 1
 
     def totals(batches):
-        sums = {language: np.zeros(size, np.int64) for language in COMMON_WORDS}
+        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
+        documents: dict[str, int] = defaultdict(int)
         for whole in batches:
             for batch in slices(whole, "text"):
                 texts = Texts.of(batch.column("text"))
                 both = np.hstack([_WEIGHT * x // np.maximum(x.sum(axis=1, keepdims=True), 1)
                                   for x in _histograms(texts, Words.of(texts, lower=True))])
-                languages = np.array(batch.column("lang").to_pylist(), object)
-                for language, total in sums.items():
-                    total += both[languages == language].sum(axis=0)
+                languages = _languages(batch.column("lang"))
+                for language in set(languages) - {None}:
+                    sums[language] += both[languages == language].sum(axis=0)
+                    documents[language] += int((languages == language).sum())
         for language, total in sums.items():
-            yield pa.record_batch({"lang": [language] * size, "at": np.arange(size), "n": total})
+            yield pa.record_batch({"lang": [language] * size, "at": np.arange(size), "n": total,
+                                   "documents": np.full(size, documents[language])})
 
-    rows = (docs.select("lang", "text").mapInArrow(totals, "lang string, at long, n long")
-            .groupBy("lang", "at").agg(F.sum("n").alias("n")).collect())
-    found = {language: np.zeros(size, np.int64) for language in COMMON_WORDS}
+    rows = (docs.select("lang", "text").mapInArrow(totals, "lang string, at long, n long, documents long")
+            .groupBy("lang", "at").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+            .where(F.col("lang").isin(*COMMON_WORDS) | (F.col("documents") >= MIN_DOCUMENTS)).collect())
+    found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
     for row in rows:
         found[row["lang"]][row["at"]] = row["n"]
-    return {language: (x[:_WITHIN], x[_WITHIN:]) for language, x in found.items() if x.sum()}
+    return {language: (x[:_WITHIN], x[_WITHIN:] if language in COMMON_WORDS else None) for language, x in found.items() if x.sum()}
 
 
-def score_quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]] | None = None) -> DataFrame:
+def score_quality(docs: DataFrame, references: References | None = None) -> DataFrame:
     """The rows of ``docs`` with a struct ``quality``: counts, distances and whether to keep the text.
 
     ``docs`` has ``text`` and ``lang``. A text fails at once with fewer than ``MIN_WORDS`` words or
     with more than half of them in repeated runs of three; a null text has no words. The others
     are compared with the references of their language, or where it is null with the nearest; a text in a
-    language without references passes. Distances that were not taken are null. References are
+    language with too few documents for a reference passes. Distances that were not taken are null. References are
     measured over ``docs`` unless given. A column of ``docs`` named ``quality`` is replaced.
     """
     references = language_references(docs) if references is None else references
@@ -125,7 +143,7 @@ def score_quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.nd
     return kept.mapInArrow(score, kept.select("*", F.lit(None).cast(QUALITY).alias("quality")).schema)
 
 
-def _quality(batch: pa.RecordBatch, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> pa.StructArray:
+def _quality(batch: pa.RecordBatch, references: References) -> pa.StructArray:
     texts = Texts.of(batch.column("text"))
     words = Words.of(texts, lower=True)
     classes, common = _histograms(texts, words)
@@ -133,11 +151,12 @@ def _quality(batch: pa.RecordBatch, references: dict[str, tuple[np.ndarray, np.n
     repeats = _repeated_words(texts)
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n_words)
     nearest = np.full((2, len(texts)), np.inf)
-    languages = np.array(batch.column("lang").to_pylist(), object)
+    languages = _languages(batch.column("lang"))
     for language, reference in references.items():
         mine = (languages == language) | np.equal(languages, None)
         for k, (counts, expected) in enumerate(zip((classes, common), reference, strict=True)):
-            nearest[k, mine] = np.minimum(nearest[k, mine], _distance(counts[mine], expected))
+            if expected is not None:
+                nearest[k, mine] = np.minimum(nearest[k, mine], _distance(counts[mine], expected))
     nearest[0, n_words < MIN_WORDS_CHARACTERS] = np.inf
     nearest[1, n_words < MIN_WORDS_COMMON] = np.inf
     taken = np.isfinite(nearest)

@@ -185,6 +185,17 @@ def test_rules_tell_labelled_junk_from_prose(spark, data_root):
     assert kept[1] > 0.995 and kept[0] < 0.3
 
 
+def test_junk_is_rejected_in_every_language(spark):
+    # Made-up prose, and made-up junk of symbols and digits, under tags without a word list and in other spellings.
+    junk = " ".join(f"#{i}$%&|{i * i}<>" for i in range(80))
+    rows = [(i, prose(i, 80), tag) for i, tag in enumerate(["it", "it-IT", "EN", "en-US"] * 60)]
+    docs = spark.createDataFrame([*rows, *((1000 + i, junk, tag) for i, tag in enumerate(["it", "IT", "EN", "en-US"]))],
+                                 "doc_id long, text string, lang string")
+    judged = score_quality(docs).select("doc_id", "quality.*").collect()
+    assert not any(r.base_failed for r in judged)
+    assert all(r.kept == (r.doc_id < 1000) for r in judged)
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, 40 + i % 50), [None, "a", "b", "c"][i % 4 if i % 9 else 1]) for i in range(2000)],
                                  "doc_id long, text string, source string").withColumn("size", F.lit("x"))
