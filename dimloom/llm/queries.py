@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from dimloom.llm.byte_bpe import encode_texts, read_ranks
 from dimloom.llm.data_mixing import mix_sources
 from dimloom.llm.jaccard_join import near_duplicate_groups
+from dimloom.llm.lexical_search import rank_documents
 from dimloom.llm.lm_scoring import score_texts
+from dimloom.llm.minhash_forest import near_duplicates as near_duplicates_by_forest
 from dimloom.llm.personal_data import KINDS, find_personal_data
 from dimloom.llm.quality_rules import score_quality
 from dimloom.llm.sharding import assign_shards
@@ -95,3 +97,13 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How well each document fits the n-gram statistics of all others."""
     return score_texts(_documents(spark, tables))
+
+
+def benchmark_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that share most with each benchmark item, such as those that leak it."""
+    return rank_documents(_documents(spark, tables), read_table(spark, tables, "benchmark"))
+
+
+def very_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of very near duplicates that each document belongs to, and which of each group to keep."""
+    return near_duplicates_by_forest(_documents(spark, tables))

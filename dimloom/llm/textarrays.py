@@ -101,10 +101,11 @@ class Words:
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, lower: bool = False) -> Words:
-        """Find the words; with ``lower``, A-Z count as a-z in the hashes."""
+    def of(cls, texts: Texts, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+        """Find the words; with ``lower``, A-Z count as a-z in the hashes. ``breaks`` tells for
+        each byte value whether it ends a word."""
         data = texts.data
-        inside = np.concatenate([[False], ~IS_SPACE[data], [False]])
+        inside = np.concatenate([[False], ~breaks[data], [False]])
         begins = inside[1:] & ~inside[:-1]
         finishes = inside[:-1] & ~inside[1:]
         # A word ends with its text, also where the next text goes on without a space.
