@@ -4,7 +4,8 @@ A document's signature holds, for each of a family of hash functions, the smalle
 word shingles. Two documents agree at a place with a chance equal to their similarity. The signature
 is read in several orders, each beginning at another place. Documents that stand together
 in one order, because they share a prefix, form a region and are candidates. A region that is too large for a task
-is split by a longer prefix, so the depth follows how crowded a part of the order is.
+is split by a longer prefix, so the depth follows how crowded a part of the order is. Its documents are also
+compared in blocks with some that all blocks share, which joins near copies that a longer prefix tears apart.
 
 Links are confirmed on whole shingle sets. Within a region, only documents outside its largest
 group are compared further, so thousands of near copies need few comparisons.
@@ -12,9 +13,11 @@ group are compared further, so thousands of near copies need few comparisons.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.textarrays import Texts, Words, mix, slices
@@ -60,7 +63,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     sets = materialize(sets.join(classes.select("key", F.col("set_id").alias("doc_id")), ["key", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
                        .select(F.col("doc_id").alias("set_id"), "shingles"), "shingle_sets")
     links = materialize(_links(regions, sets, similarity_percent, task_shingles), "signature_links")
-    crowded = regions.where("blocks > 1")
+    crowded = regions.where("deepest")
     if not crowded.isEmpty():
         links = links.unionByName(materialize(_links(_second_visits(crowded, links), sets, similarity_percent, task_shingles), "signature_links"))
     groups = _groups(links, classes.select(F.col("set_id").alias("node")))
@@ -109,47 +112,46 @@ def _with_sets(docs: DataFrame, size: int, signature: bool) -> DataFrame:
 
 
 def _regions(classes: DataFrame, task_shingles: int) -> DataFrame:
-    """The members of every region, as ``region, set_id, n_shingles, block, blocks``.
+    """The members of every region, as ``region, set_id, n_shingles, block, blocks, deepest``.
 
-    Regions begin with the shallowest prefix. Those that hold more than ``task_shingles`` go on with a longer one. What is
-    too large even at the deepest is cut into blocks, each with the region's first sets in it. Regions of
+    Regions begin with the shallowest prefix. Those of more than ``task_shingles`` are cut into blocks, each with the
+    region's first sets in it, and also go on with a longer prefix, up to the deepest. Regions of
     equal members in several orders count once. There are at most as many large regions as
     the orders hold times ``task_shingles``, so their names can go to every task."""
-    def region(depth: int) -> Column:
-        return F.xxhash64("order", F.substring("prefix", 1, 4 * depth))
-
     # Every order begins SHALLOWEST places after the one before and goes on from the start.
     prefix = F.expr(f"substring(concat(signature, signature), 1 + {4 * SHALLOWEST} * order, {4 * DEEPEST})")
     left = (classes.select("set_id", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
             .select("set_id", "n_shingles", "order", prefix.alias("prefix")))
-    small, members = [], []
+    small, members, crowded = [], [], []
     for depth in range(SHALLOWEST, DEEPEST + 1):
-        left = left.withColumn("region", region(depth))
+        left = left.withColumn("region", F.xxhash64("order", F.substring("prefix", 1, 4 * depth)))
         sizes = materialize(left.groupBy("region").agg(
             F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"), F.min("set_id").alias("first"),
             F.sum(F.shiftright(F.xxhash64("set_id"), 24)).alias("members")).where("n > 1"), "region_sizes")
-        large = sizes.where(F.col("shingles") > task_shingles).select("region", "shingles")
-        small.append(sizes.where(F.col("shingles") <= task_shingles))
+        large = F.col("shingles") > task_shingles
+        small.append(sizes.where(~large))
         members.append(left.select("region", "set_id", "n_shingles"))
-        if large.isEmpty():
+        if sizes.where(large).isEmpty():
             break
-        left = left.join(F.broadcast(large.select("region")), "region", "left_semi")
-    once = small[0]
-    rows = members[0]
-    for other, more in zip(small[1:], members[1:], strict=True):
-        once, rows = once.unionByName(other), rows.unionByName(more)
-    once = once.groupBy("n", "shingles", "first", "members").agg(F.min("region").alias("region")).select("region")
-    found = rows.join(once, "region").select("*", F.lit(0).alias("block"), F.lit(1).alias("blocks"))
-    if large.isEmpty():
-        return found
-    crowded = left.join(F.broadcast(large), "region").select(
-        "region", "set_id", "n_shingles", F.ceil(2 * F.col("shingles") / task_shingles).cast("int").alias("blocks"))
-    heads = crowded.groupBy("region", "blocks", F.pmod(F.xxhash64("set_id"), F.lit(HEADS))).agg(F.min(F.struct("set_id", "n_shingles")).alias("head"))
-    return found.unionByName(_own_blocks(crowded)).unionByName(_all_blocks(heads.select("region", "head.*", "blocks"))).distinct()
+        blocks = F.ceil(2 * F.col("shingles") / task_shingles).cast("int").alias("blocks")
+        left = left.join(F.broadcast(sizes.where(large).select("region", blocks)), "region")
+        crowded.append(_with_heads(left.select("region", "set_id", "n_shingles", "blocks", F.lit(depth == DEEPEST).alias("deepest"))))
+        left = left.drop("blocks")
+    once = reduce(DataFrame.unionByName, small).groupBy("n", "shingles", "first", "members").agg(F.min("region").alias("region")).select("region")
+    found = reduce(DataFrame.unionByName, members).join(once, "region").select(
+        "*", F.lit(1).alias("blocks"), F.lit(False).alias("deepest"), F.lit(0).alias("block"))
+    return reduce(DataFrame.unionByName, crowded, found)
+
+
+def _with_heads(members: DataFrame) -> DataFrame:
+    """The members of large regions in their blocks, and some of each region in all of its blocks."""
+    salt = F.pmod(F.xxhash64("set_id"), F.lit(HEADS))
+    heads = members.groupBy("region", "blocks", "deepest", salt).agg(F.min(F.struct("set_id", "n_shingles")).alias("head"))
+    return _own_blocks(members).unionByName(_all_blocks(heads.select("region", "head.*", "blocks", "deepest"))).distinct()
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    return members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    return members.withColumn("block", F.pmod(F.xxhash64("set_id", "region"), F.col("blocks")).cast("int"))
 
 
 def _all_blocks(members: DataFrame) -> DataFrame:
