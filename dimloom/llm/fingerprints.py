@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.textarrays import mix
+from dimloom.llm.textarrays import free_unused_memory, mix
 
 # The largest primes below 2**31. The second guards the comparison of whole texts.
 PRIMES = (2147483647, 2147483629)
@@ -30,38 +30,52 @@ PLACES = 64
 WINDOW, SHORTEST = 8, 16
 # Bytes after each place that are hashed on their own. Their hashes are cut to 24 bits.
 SAMPLE = 32
-# Sums of so many terms below 2**40 stay within 64 bits.
-_BLOCK = 1 << 23
-_tables: dict[int, np.ndarray] = {}
+# Bytes hashed at a time. Sums of so many terms below 2**40 stay within 64 bits.
+_BLOCK = 1 << 20
+# Powers of the base are looked up in two steps, so the tables stay small however long a text is.
+_STEP = 1 << 12
+_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(prime: int, length: int) -> np.ndarray:
-    """Powers 0 to ``length`` - 1 of the base, modulo ``prime``."""
-    table = _tables.get(prime, np.ones(1, np.int64))
+def _products(factor: int, prime: int, table: np.ndarray, length: int) -> np.ndarray:
+    """``table``, powers of ``factor`` modulo ``prime``, made ``length`` long or longer."""
     while len(table) < length:
-        table = np.concatenate([table, table * pow(BASE, len(table), prime) % prime])
-    _tables[prime] = table
+        table = np.concatenate([table, table * pow(factor, len(table), prime) % prime])
     return table
 
 
+def _powers(prime: int, exponents: np.ndarray) -> np.ndarray:
+    """The base to each of ``exponents``, modulo ``prime``."""
+    low, high = _tables.get(prime, (np.ones(1, np.int64), np.ones(1, np.int64)))
+    low = _products(BASE, prime, low, _STEP)
+    high = _products(pow(BASE, _STEP, prime), prime, high, int(np.max(exponents, initial=0)) // _STEP + 1)
+    _tables[prime] = low, high
+    return high[exponents // _STEP] * low[exponents % _STEP] % prime
+
+
+def _prefix_sums(text: bytes, prime: int):
+    """The hashes of all prefixes but the empty one, a block at a time."""
+    values, carried = np.frombuffer(text, np.uint8), 0
+    for at in range(0, len(text), _BLOCK):
+        own = values[at:at + _BLOCK]
+        sums = np.cumsum((own + np.int64(1)) * _powers(prime, np.arange(at, at + len(own)))) + carried
+        carried = sums[-1] = sums[-1] % prime
+        yield at + 1, sums
+
+
 class PrefixHashes:
     """The hashes of all prefixes of a text's UTF-8 bytes, for one prime."""
 
     def __init__(self, text: bytes, prime: int = PRIMES[0]) -> None:
         self.prime, self.length = prime, len(text)
-        values = np.frombuffer(text, np.uint8)
-        powers = _powers(prime, len(text) + 1)
         self.sums = np.zeros(len(text) + 1, np.int64)
-        for at in range(0, len(text), _BLOCK):
-            end = min(at + _BLOCK, len(text))
-            terms = (values[at:end] + np.int64(1)) * powers[at:end]
-            self.sums[at + 1:end + 1] = np.cumsum(terms) + self.sums[at]
-            self.sums[end] %= prime
+        for at, sums in _prefix_sums(text, prime):
+            self.sums[at:at + len(sums)] = sums
 
     def spans(self, starts: np.ndarray, ends: np.ndarray, shift: int | np.ndarray) -> np.ndarray:
         """Hashes of spans as if each began at ``shift``, which must not lie before its start."""
         own = (self.sums[ends] - self.sums[starts]) % self.prime
-        return own * _powers(self.prime, int(np.max(shift, initial=0)) + 1)[shift - starts] % self.prime
+        return own * _powers(self.prime, shift - starts) % self.prime
 
     def equal(self, start: int, other: PrefixHashes, other_start: int, length: int) -> bool:
         """Whether ``length`` bytes from each start on are equal, up to a chance of 2**-31."""
@@ -107,11 +121,14 @@ def fingerprint(text: str | None) -> str:
     in base 64. Equal texts have equal fingerprints; a null text counts as empty."""
     data = (text or "").encode()
     hashes = PrefixHashes(data)
-    whole = int(hashes.sums[-1] % PRIMES[0]) << 31 | int(PrefixHashes(data, PRIMES[1]).sums[-1] % PRIMES[1])
+    guard = 0
+    for _, guarded in _prefix_sums(data, PRIMES[1]):
+        guard = int(guarded[-1])
+    whole = int(hashes.sums[-1] % PRIMES[0]) << 31 | guard
     places = _places(data)
     samples = hashes.spans(places, np.minimum(places + SAMPLE, len(data)), len(data))
     # As if each prefix ended and each sample began at the start of the text, so that it doesn't matter where they stand.
-    sums = hashes.sums[places] % PRIMES[0] * _powers(PRIMES[0], len(data) + 1)[len(data) - places] % PRIMES[0]
+    sums = hashes.sums[places] % PRIMES[0] * _powers(PRIMES[0], len(data) - places) % PRIMES[0]
     sums, samples = np.stack([sums, samples]) * pow(BASE, -len(data), PRIMES[0]) % PRIMES[0]
     # Byte by byte, as the high bytes of most places are zero and compress well.
     planes = np.stack([places, sums, samples & 0xFFFFFF]).astype("<u4").view(np.uint8).reshape(3, -1, 4).transpose(0, 2, 1)
@@ -145,7 +162,7 @@ def likeness_of(one: str, other: str) -> float:
     # Between two pairs of places equally far apart, the texts are equal if what the hashes differ
     # by, moved to a common start, is the same at both.
     apart = other_places - places[:, None]
-    differ = (other_sums - sums[:, None]) * _powers(PRIMES[0], n + 1)[places][:, None] % PRIMES[0]
+    differ = (other_sums - sums[:, None]) * _powers(PRIMES[0], places)[:, None] % PRIMES[0]
     keys = ((apart << 31) + differ).ravel()
     ranked = np.sort(keys)
     repeated = ranked[1:][ranked[1:] == ranked[:-1]]
@@ -176,17 +193,25 @@ def likeness(one: str | Column, other: str | Column) -> Column:
     return compare(one, other)
 
 
-def fingerprint_texts(docs: DataFrame, **columns: str) -> DataFrame:
+def fingerprint_texts(docs: DataFrame, compared: dict[str, tuple[str, str]] | None = None, **columns: str) -> DataFrame:
     """Replace text columns by fingerprints: ``fingerprint_texts(docs, mark="text")`` gives the rows of
-    ``docs`` with ``mark`` in place of ``text``. A null text has the fingerprint of an empty one."""
-    kept = docs.drop(*(name for name in columns if name not in columns.values()))
+    ``docs`` with ``mark`` in place of ``text``. A null text has the fingerprint of an empty one.
+
+    ``compared`` names further columns and the two fingerprints whose :func:`likeness_of` each holds, which is
+    null where either is null. They are worked out in the same step, so a task needs one Python worker for both."""
+    pairs = compared or {}
+    kept = docs.drop(*(name for name in (*columns, *pairs) if name not in columns.values()))
     names = {text: name for name, text in columns.items()}
 
     def replace(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(fingerprint, column.to_pylist()), pa.string()) if name in names else column
-                 for name, column in zip(batch.schema.names, batch.columns, strict=True)],
-                names=[names.get(name, name) for name in batch.schema.names])
-
-    return kept.mapInArrow(replace, kept.withColumnsRenamed(names).schema)
+            found = {names.get(name, name): pa.array(map(fingerprint, column.to_pylist()), pa.string()) if name in names else column
+                     for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+            for name, (one, other) in pairs.items():
+                both = zip(found[one].to_pylist(), found[other].to_pylist(), strict=True)
+                found[name] = pa.array([None if None in pair else likeness_of(*pair) for pair in both], pa.float64())
+            yield pa.RecordBatch.from_arrays(list(found.values()), names=list(found))
+        free_unused_memory()
+
+    schema = kept.withColumnsRenamed(names).select("*", *(F.lit(None).cast("double").alias(name) for name in pairs)).schema
+    return kept.mapInArrow(replace, schema)
