@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.textarrays import Texts, slices
+from dimloom.llm.textarrays import Texts, free_unused_memory, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -106,12 +106,15 @@ class _Encoder:
             self.ids[piece] = numbers[ends[i]:ends[i + 1]]
             self.bytes[piece] = decoded[stops[i]:stops[i + 1]]
 
+    def forget(self) -> None:
+        self.ids.clear()
+        self.bytes.clear()
+
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Each text's ids, as 32-bit integers end to end, and the bytes they decode to."""
         split = [self.split(text) for text in texts]
         if len(self.ids) > _PIECES_KEPT:
-            self.ids.clear()
-            self.bytes.clear()
+            self.forget()
         fresh = list(set(chain.from_iterable(split)).difference(self.ids))
         for piece in [x for x in fresh if len(x) > LONGEST_PIECE // 4 and len(x.encode()) > LONGEST_PIECE]:
             ids = self.whole.encode_ordinary(piece)
@@ -146,6 +149,9 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) ->
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, tokens, pa.array(decoded, pa.binary())],
                                                  names=[*batch.schema.names, "token_ids", "decoded"])
+        # Another task meets mostly other pieces.
+        encoder.forget()
+        free_unused_memory()
 
     schema = kept.select("*", F.lit(None).cast("array<int>").alias("token_ids"), F.lit(None).cast("binary").alias("decoded")).schema
     return kept.mapInArrow(encode, schema)

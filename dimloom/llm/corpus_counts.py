@@ -10,13 +10,15 @@ compress well; no text leaves its chunk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.textarrays import free_unused_memory
+
 # UTF-8 bytes of text in one chunk, which one task holds in memory at a time. One document
 # is never split, so a longer one makes a longer chunk.
 CHUNK_BYTES = 8 << 20
@@ -90,11 +92,18 @@ def ask(chunked: DataFrame, parts: int, questions: Callable[..., tuple[np.ndarra
 
     if earlier is None:
         asked = chunked.groupBy("chunk").applyInArrow(
-            lambda key, table: batches(key[0].as_py(), *questions(table)), QUESTIONS)
+            lambda key, table: _freeing(lambda: batches(key[0].as_py(), *questions(table))), QUESTIONS)
     else:
         asked = with_answers(chunked, earlier,
                              lambda chunk, table, answers: batches(chunk, *questions(table, answers)), QUESTIONS)
-    return asked.groupBy("part").applyInArrow(answered, ANSWERS)
+    return asked.groupBy("part").applyInArrow(lambda table: _freeing(lambda: answered(table)), ANSWERS)
+
+
+def _freeing(step: Callable[[], pa.Table]) -> pa.Table:
+    try:
+        return step()
+    finally:
+        free_unused_memory()
 
 
 def gathered(answers: pa.Table) -> dict[int, np.ndarray]:
@@ -109,4 +118,4 @@ def with_answers(chunked: DataFrame, answers: DataFrame,
     partitions = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     back = answers.repartition(partitions, "chunk")
     return chunked.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
-        lambda key, docs, own: finish(key[0].as_py(), docs, gathered(own)), schema)
+        lambda key, docs, own: _freeing(lambda: finish(key[0].as_py(), docs, gathered(own))), schema)

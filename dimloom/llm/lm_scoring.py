@@ -4,10 +4,15 @@ A word's score is the relative frequency of the longest n-gram, up to three word
 with it and occurs in another document; each shorter n-gram that has to stand in costs a
 factor of 0.4. A document's own n-grams don't count for it, so a text is measured by all
 others, and one that resembles nothing scores low.
+
+Counts are gathered length by length. An n-gram can only occur elsewhere if both n-grams of
+one word less within it do, so only those are asked about.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,41 +37,21 @@ def score_texts(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -
     Repeated rows count as documents of their own.
     """
     chunked, parts = in_chunks(docs)
-
-    def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, last word and length of every n-gram."""
-        found = [words.windows(n) for n in range(1, order + 1)]
-        return (np.concatenate([hashes for _, hashes in found]),
-                np.concatenate([at + n for n, (at, _) in enumerate(found)]),
-                np.repeat(np.arange(order), [len(at) for at, _ in found]))
-
-    def questions(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(Texts.of(table["text"]))
-        hashes, *_ = ngrams(words)
-        keys, order, begins = distinct(np.minimum(hashes, _TOTAL - np.uint64(1)))
-        counts = np.diff(np.append(begins, len(order)))
-        return np.append(keys, _TOTAL), np.append(counts, len(words.starts))
+    answers = None
+    for n in range(1, order + 1):
+        found = ask(chunked, parts, partial(_questions, n), np.add.reduceat, n, earlier=answers)
+        answers = found if answers is None else answers.unionByName(found)
 
     def finish(_: int, table: pa.Table, answers: dict[int, np.ndarray]) -> pa.Table:
         words = Words.of(Texts.of(table["text"]))
         n, owners = len(words.starts), words.owners()
-        hashes, last, length = ngrams(words)
-        hashes = np.minimum(hashes, _TOTAL - np.uint64(1))
-        _, ranks, begins = distinct(hashes)
-        elsewhere = np.empty(len(hashes), np.int64)
-        elsewhere[ranks] = np.repeat(answers[0][:-1], np.diff(np.append(begins, len(ranks))))
-        _, ranks, begins = distinct(hashes + mix(owners[last].astype(np.uint64) + np.uint64(1)))
-        own = np.diff(np.append(begins, len(ranks)))
-        elsewhere[ranks] -= np.repeat(own, own)
-        # By length and last word; what reaches over the start of its text stays 0.
-        counts = np.zeros((order, n + 1), np.int64)
-        counts[length, last] = elsewhere
-        others = np.maximum(int(answers[0][-1]) - words.counts, 1)[owners]
+        counts = _elsewhere(words, order, answers)
+        others = np.maximum(int(answers[1][-1]) - words.counts, 1)[owners]
         place = np.arange(n) - words.first[owners]
-        scores, used = np.maximum(counts[0, :n], 1) / others, np.zeros(n, np.int64)
+        scores, used = np.maximum(counts[0], 1) / others, np.zeros(n, np.int64)
         for k in range(1, order):
-            seen = counts[k, :n] > 0
-            scores = np.where(seen, counts[k, :n] / np.maximum(counts[k - 1, np.arange(n) - 1], 1),
+            seen = counts[k] > 0
+            scores = np.where(seen, counts[k] / np.maximum(counts[k - 1][np.arange(n) - 1], 1),
                               np.where(place >= k, backoff, 1) * scores)
             used[seen] = k
         sums = np.bincount(owners, np.log(scores), len(table))
@@ -75,4 +60,39 @@ def score_texts(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -
         return pa.table({"doc_id": table["doc_id"], "n_words": words.counts, "log_score": sums, "mean_log_score": means,
                          "n_by_order": pa.array(list(by_order), pa.list_(pa.int64()))})
 
-    return with_answers(chunked, ask(chunked, parts, questions, np.add.reduceat), finish, SCHEMA)
+    return with_answers(chunked, answers, finish, SCHEMA)
+
+
+def _asked(words: Words, n: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The last word and the hash of every n-gram that may occur elsewhere, by what is known of the ``shorter`` ones."""
+    at, hashes = words.windows(n)
+    last = at + n - 1
+    if shorter is not None:
+        known = (shorter[last] > 0) & (shorter[last - 1] > 0)
+        last, hashes = last[known], hashes[known]
+    return last, np.minimum(hashes, _TOTAL - np.uint64(1))
+
+
+def _elsewhere(words: Words, order: int, answers: dict[int, np.ndarray]) -> list[np.ndarray]:
+    """For each length up to ``order`` and each word, how often the n-gram that ends with it occurs in other documents."""
+    counts: list[np.ndarray] = []
+    for n in range(1, order + 1):
+        last, hashes = _asked(words, n, counts[-1] if counts else None)
+        found = np.zeros(len(words.starts), np.int64)
+        if len(hashes):
+            _, ranks, begins = distinct(hashes)
+            found[last[ranks]] = np.repeat(answers[n][:len(begins)].astype(np.int64), np.diff(np.append(begins, len(ranks))))
+            _, ranks, begins = distinct(hashes + mix(words.owners()[last].astype(np.uint64) + np.uint64(1)))
+            own = np.diff(np.append(begins, len(ranks)))
+            found[last[ranks]] -= np.repeat(own, own)
+        counts.append(found)
+    return counts
+
+
+def _questions(n: int, table: pa.Table, answers: dict[int, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's distinct n-grams that may occur elsewhere, and how often it holds each."""
+    words = Words.of(Texts.of(table["text"]))
+    _, hashes = _asked(words, n, _elsewhere(words, n - 1, answers)[-1] if n > 1 else None)
+    keys, order, begins = distinct(hashes)
+    counts = np.diff(np.append(begins, len(order)))
+    return (np.append(keys, _TOTAL), np.append(counts, len(words.starts))) if n == 1 else (keys, counts)

@@ -6,6 +6,7 @@ and carriage return. Words carry 64-bit hashes, so later steps compare numbers,
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -170,3 +171,13 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
         end = max(at + 1, int(np.searchsorted(sizes, limit, "right")))
         yield batch.slice(at, end - at)
         at = end
+
+
+def free_unused_memory() -> None:
+    """Hand memory that this process has freed back to the machine.
+
+    Python workers are used again by later tasks, often those of other operators. What they keep for themselves would add up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
