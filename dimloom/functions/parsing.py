@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end; ``$`` would also match before a final line break.
 # Blanks stripped around dates and codes: spaces and tabs.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+_EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
 # Accepted date shapes: a calendar day, or a day with a time to the second.
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # An integer written as an optional sign followed by digits.
-_INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+_INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def _col(column: str | Column) -> Column:

@@ -10,7 +10,7 @@ from dimloom import schemas as S
 
 # E-mail shape: exactly one '@', a non-empty local part, and a dot inside the domain
 # with characters on both sides.
-_EMAIL_SHAPE = r"^[^@]+@[^@]+\.[^@]+$"
+_EMAIL_SHAPE = r"^[^@]+@[^@]+\.[^@]+\z"
 # Oldest age accepted as real.
 MAX_AGE = 120
 
@@ -21,8 +21,8 @@ def user_validation_reasons(users: DataFrame) -> DataFrame:
     email = F.trim(F.col("email"))
     failures = F.array(
         F.when(document.isNull(), F.lit("missing_document")),
-        F.when(document.rlike("^ *$"), F.lit("blank_document")),
-        F.when(document.rlike("^0+$"), F.lit("placeholder_document")),
+        F.when(document.rlike(r"^ *\z"), F.lit("blank_document")),
+        F.when(document.rlike(r"^0+\z"), F.lit("placeholder_document")),
         F.when((document != F.trim(document)) & (F.trim(document) != ""), F.lit("padded_document")),
         F.when(F.col("age").isNull() | (F.col("age") < 0) | (F.col("age") > MAX_AGE), F.lit("bad_age")),
         F.when(F.col("updated_at") < F.col("created_at"), F.lit("updated_before_created")),

@@ -18,7 +18,7 @@ from dimloom import schemas as S
 from dimloom.functions.parsing import normalise_code, parse_timestamp
 from dimloom.functions.text import fill_null_sentinel, lowercase_columns
 from dimloom.operators import filters, history, lookup, projections, quality
-from dimloom.plans import catalogs, load_lag, loads, users, users_graph
+from dimloom.plans import catalogs, load_coverage, load_lag, loads, user_reports, users, users_graph
 from dimloom.plans.defaults import (
     BACKFILL_FIRST_DAY,
     BACKFILL_LAST_DAY,
@@ -381,3 +381,33 @@ def load_request_resolve_job(spark: SparkSession, root: str) -> DataFrame:
 def catalog_load_lag_job(spark: SparkSession, root: str) -> DataFrame:
     """How long dated catalog entries waited until a requested load carried them."""
     return load_lag.catalog_load_lag(_lines(spark, root), _manifest(spark, root), read_table(spark, root, REQUESTS_TABLE))
+
+
+def load_coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of days without a daily load, and the full load that made up for each."""
+    return load_coverage.load_coverage_gaps(read_table(spark, root, REQUESTS_TABLE))
+
+
+def user_name_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full names that are one typing slip apart, in groups."""
+    return users_graph.user_name_groups(_users(spark, root))
+
+
+def user_column_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest sets of user columns that determine another column."""
+    return user_reports.column_dependencies(_users(spark, root))
+
+
+def document_overlap_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Identity documents that two sign-up months share."""
+    return user_reports.document_overlap_by_month(_users(spark, root))
+
+
+def user_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
+    """A hundred users of every document type, the same in every run."""
+    return user_reports.user_stratified_sample(_users(spark, root))
+
+
+def user_subtotals_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY) -> DataFrame:
+    """Dimension users by year, document type and rating code, with all subtotals."""
+    return user_reports.user_subtotals(dimension(spark, root, as_of))

@@ -151,9 +151,9 @@ def user_unmatched_ratings(users: DataFrame, rating_lookup: DataFrame) -> DataFr
 
 # Age-band labels: a closed range "18-24", an open upper band "70 o más" (70 or more,
 # also "70+"), and a lower band "menor de 18" (under 18).
-_BAND_RANGE = r"^\s*(\d+)\s*-\s*(\d+)\s*$"
-_BAND_AT_LEAST = r"^\s*(\d+)\s*(?:\+|o m[aá]s|or more)\s*$"
-_BAND_UNDER = r"^\s*(?:menor de|under)\s*(\d+)\s*$"
+_BAND_RANGE = r"^\s*(\d+)\s*-\s*(\d+)\s*\z"
+_BAND_AT_LEAST = r"^\s*(\d+)\s*(?:\+|o m[aá]s|or more)\s*\z"
+_BAND_UNDER = r"^\s*(?:menor de|under)\s*(\d+)\s*\z"
 
 
 def age_bands(age_lookup: DataFrame) -> DataFrame:
