@@ -57,6 +57,12 @@ def upsert_keyed_dimension(spark: SparkSession, path: str, changes: DataFrame,
     folder under the shared folder, because a table cannot be overwritten while it is
     read; then only those buckets of the table are replaced.
     """
+    # An empty dimension, as before the first day, has no files to take a schema from.
+    if spark.read.schema(_with_bucket(changes, 1).schema).parquet(path).isEmpty():
+        if changes.isEmpty():
+            return 0
+        write_keyed_dimension(latest_per_document(changes), path)
+        return spark.read.parquet(path).select(BUCKET).distinct().count()
     stored = spark.read.parquet(path)
     keyed_changes = _with_bucket(changes, stored.select(BUCKETS).first()[0])
     # At most one small integer per bucket: the partitions to read and rewrite.

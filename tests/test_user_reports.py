@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.parsing import normalise_code, parse_timestamp
 from dimloom.operators.quality import user_validation_reasons
-from dimloom.plans import snapshots, table_jobs, user_reports
+from dimloom.plans import keyed, snapshots, table_jobs, user_reports
 from dimloom.plans.load_coverage import load_coverage_gaps
 from dimloom.plans.loads import resolve_load_requests
 from dimloom.plans.users_graph import user_name_groups
@@ -157,3 +157,14 @@ def test_values_ending_in_a_line_break_are_other_text(spark):
     assert tuple(rows.select(parse_timestamp("day"), normalise_code("code")).first()) == (None, "007\n")
     user = spark.createDataFrame([(1, 30, "000\n", "a@b.c\n", None, None)], "user_id long, age int, document string, email string, created_at timestamp_ntz, updated_at timestamp_ntz")
     assert "placeholder_document" not in user_validation_reasons(user).first().reasons
+
+
+def test_first_day_fills_an_empty_dimension(spark, data_root, scratch):
+    changes = table_jobs.dimension(spark, f"{data_root}/sf0.001", keep=("user_id",))
+    keyed.write_keyed_dimension(changes.limit(0), f"{scratch}/dimension")
+    assert keyed.upsert_keyed_dimension(spark, f"{scratch}/dimension", changes.limit(0)) == 0
+    assert keyed.upsert_keyed_dimension(spark, f"{scratch}/dimension", changes) > 0
+    documents = changes.select("Numero_Identificacion").distinct().count()
+    assert keyed.read_keyed_dimension(spark, f"{scratch}/dimension").count() == documents
+    assert keyed.upsert_keyed_dimension(spark, f"{scratch}/dimension", changes) > 0
+    assert keyed.read_keyed_dimension(spark, f"{scratch}/dimension").count() == documents
