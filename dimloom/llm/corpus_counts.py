@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.textarrays import free_unused_memory
+from dimloom.llm.textarrays import free_unused_memory, sorting_order
 
 # UTF-8 bytes of text in one chunk, which one task holds in memory at a time. One document
 # is never split, so a longer one makes a longer chunk.
@@ -80,7 +80,7 @@ def ask(chunked: DataFrame, parts: int, questions: Callable[..., tuple[np.ndarra
         keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in columns["keys"]]
         ends = np.cumsum([len(x) for x in keys])
         every = np.concatenate(keys)
-        order = np.argsort(every)
+        order = sorting_order(every)
         ranked = every[order]
         fresh = np.concatenate([[True], ranked[1:] != ranked[:-1]])
         result = combine(np.concatenate([unpack(x) for x in columns["notes"]])[order], np.flatnonzero(fresh))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dimloom.llm.corpus_counts import ask, in_chunks, with_answers
-from dimloom.llm.textarrays import Texts, Words, distinct, mix
+from dimloom.llm.textarrays import Texts, Words, distinct
 
 ORDER = 3
 BACKOFF = 0.4
@@ -76,15 +76,19 @@ def _asked(words: Words, n: int, shorter: np.ndarray | None) -> tuple[np.ndarray
 def _elsewhere(words: Words, order: int, answers: dict[int, np.ndarray]) -> list[np.ndarray]:
     """For each length up to ``order`` and each word, how often the n-gram that ends with it occurs in other documents."""
     counts: list[np.ndarray] = []
+    owners = words.owners()
     for n in range(1, order + 1):
         last, hashes = _asked(words, n, counts[-1] if counts else None)
         found = np.zeros(len(words.starts), np.int64)
         if len(hashes):
             _, ranks, begins = distinct(hashes)
-            found[last[ranks]] = np.repeat(answers[n][:len(begins)].astype(np.int64), np.diff(np.append(begins, len(ranks))))
-            _, ranks, begins = distinct(hashes + mix(words.owners()[last].astype(np.uint64) + np.uint64(1)))
-            own = np.diff(np.append(begins, len(ranks)))
-            found[last[ranks]] -= np.repeat(own, own)
+            texts = owners[last[ranks]]
+            # Equal n-grams stand in the order of their texts, so those of one text are neighbours.
+            first = np.concatenate([[True], texts[1:] != texts[:-1]])
+            first[begins] = True
+            own = np.diff(np.append(np.flatnonzero(first), len(ranks)))
+            every = np.repeat(answers[n][:len(begins)].astype(np.int64), np.diff(np.append(begins, len(ranks))))
+            found[last[ranks]] = every - np.repeat(own, own)
         counts.append(found)
     return counts
 

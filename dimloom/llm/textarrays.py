@@ -153,10 +153,28 @@ def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:n_words] > 0
 
 
-def distinct(keys: np.ndarray, stable: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order, the order that sorts ``keys``, and where each begins in it.
-    Equal keys keep their order only if ``stable``."""
-    order = np.argsort(keys, kind="stable" if stable else None)
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes; equal ones keep theirs.
+
+    Numbers sort many times faster than places do, so each hash gives up its last bits to its
+    place. The few hashes that differ in those bits alone are put right afterwards."""
+    bits = np.uint64(max(1, (len(keys) - 1).bit_length()))
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    packed = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & low).astype(np.int64)
+    ranked = keys[order]
+    wrong = ranked[1:] < ranked[:-1]
+    if wrong.any():
+        tops = packed >> bits
+        again = np.isin(tops, tops[1:][wrong])
+        order[again] = order[again][np.argsort(ranked[again], kind="stable")]
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct 64-bit hashes in ascending order, the order that sorts ``keys``, and where each begins in it.
+    Equal keys keep their order."""
+    order = sorting_order(keys)
     ranked = keys[order]
     begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)])
     return ranked[begins], order, begins

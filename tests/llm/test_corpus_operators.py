@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from dimloom.llm.lm_scoring import score_texts
 from dimloom.llm.personal_data import _luhn, find_personal_data, masked, spans_of
 from dimloom.llm.quality_rules import score_quality
 from dimloom.llm.substring_dedup import remove_repeated_passages
+from dimloom.llm.textarrays import sorting_order
 from tests.llm.texts import corpus, empty, prose
 
 
@@ -274,3 +276,10 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark):
     assert len(ids) == len(set(ids)) and not {1, 2, 9} & set(ids) and {0, 5, 6, 7, 8} <= set(ids)
     text = [r.text for r in corpus_pipeline.mask_personal_data(spark, corpus(spark), "").where("doc_id = 13").collect()]
     assert text == ["mail <email> or <phone>, <card>"]
+
+
+def test_hashes_sort_stably_also_where_only_their_last_bits_differ():
+    random = np.random.default_rng(5)
+    for keys in (random.integers(0, 2**64, 5000, np.uint64), random.integers(0, 9, 5000).astype(np.uint64),
+                 random.integers(0, 40, 5000).astype(np.uint64) << np.uint64(8), np.empty(0, np.uint64), np.ones(1, np.uint64)):
+        assert (sorting_order(keys) == np.argsort(keys, kind="stable")).all()
