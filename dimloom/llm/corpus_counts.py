@@ -96,7 +96,9 @@ def ask(chunked: DataFrame, parts: int, questions: Callable[..., tuple[np.ndarra
     else:
         asked = with_answers(chunked, earlier,
                              lambda chunk, table, answers: batches(chunk, *questions(table, answers)), QUESTIONS)
-    return asked.groupBy("part").applyInArrow(lambda table: _freeing(lambda: answered(table)), ANSWERS)
+    back = asked.groupBy("part").applyInArrow(lambda table: _freeing(lambda: answered(table)), ANSWERS)
+    # Sent back once, however many later steps read them.
+    return back.repartition(int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions")), "chunk")
 
 
 def _freeing(step: Callable[[], pa.Table]) -> pa.Table:
@@ -115,7 +117,5 @@ def gathered(answers: pa.Table) -> dict[int, np.ndarray]:
 def with_answers(chunked: DataFrame, answers: DataFrame,
                  finish: Callable[[int, pa.Table, dict[int, np.ndarray]], pa.Table], schema: str) -> DataFrame:
     """Hand each chunk's documents and answers to ``finish``; a chunk without documents has none."""
-    partitions = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    back = answers.repartition(partitions, "chunk")
-    return chunked.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
+    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda key, docs, own: _freeing(lambda: finish(key[0].as_py(), docs, gathered(own))), schema)
