@@ -5,10 +5,14 @@ every length, are looked up in the cumulative weights of the sources, so any str
 holds the sources in nearly their target shares. Each source's documents, in shuffled order,
 are cut into blocks of equal size; its first slot takes its first block, and so on, beginning
 again after the last.
+
+Sources with small targets have a schedule of their own, word by word, in which whole blocks would be too coarse.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from dimloom.operators.materialize import materialize
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 100
+# Blocks in the target of a source from which it is scheduled by blocks, not by words.
+MIN_BLOCKS = 100
 # A source's shuffled order is numbered in 2**12 ranges, the schedule in ranges of 2**16 slots.
 _RANGE_BITS, _SLOT_BITS = 12, 16
 
@@ -67,20 +73,21 @@ def _running_total(rows: DataFrame, key: str, order: list[str], amount: str) ->
             .withColumn("before", F.col("_earlier") + F.col("_own")).drop("_own", "_earlier", "part"))
 
 
-def block_uses(spark: SparkSession, sources: list[tuple[str | None, int, float]], block_words: int) -> DataFrame:
-    """How often the schedule takes each block: ``source_no``, ``block``, ``times``."""
-    slots = round(sum(target for *_, target in sources) / block_words)
-    total, upto, ends = sum(target for *_, target in sources) or 1, 0.0, []
-    for *_, target in sources:
+def block_uses(spark: SparkSession, sources: dict[int, tuple[str | None, int, float]], block_words: int) -> DataFrame:
+    """How often one schedule of the numbered ``sources`` takes each block: ``source_no``, ``block``, ``times``."""
+    slots = round(sum(target for *_, target in sources.values()) / block_words)
+    total, upto, ends = sum(target for *_, target in sources.values()) or 1, 0.0, []
+    for *_, target in sources.values():
         upto += target
         ends.append(round(upto / total * 2**_UNIT_BITS))
-    blocks = [-(-size // block_words) for _, size, _ in sources]
+    blocks = [-(-size // block_words) for _, size, _ in sources.values()]
     point = F.pmod(F.pmod(F.col("slot"), F.lit(2**_UNIT_BITS)) * _GOLDEN, F.lit(2**_UNIT_BITS))
-    held = F.array(*(F.lit(n).cast("long") for n in blocks))
+    numbers, held = F.array(*map(F.lit, sources)), F.array(*(F.lit(n).cast("long") for n in blocks))
     schedule = spark.range(slots).select(
         F.col("id").alias("slot"), F.lit(1).alias("one"), F.shiftright("id", _SLOT_BITS).alias("part")).withColumn(
-        "source_no", F.size(F.filter(F.array(*(F.lit(x).cast("long") for x in ends)), lambda end: end <= point)))
-    ranked = _running_total(schedule, "source_no", ["slot"], "one").withColumn("blocks", F.get(held, F.col("source_no")))
+        "place", F.size(F.filter(F.array(*(F.lit(x).cast("long") for x in ends)), lambda end: end <= point)))
+    ranked = (_running_total(schedule, "place", ["slot"], "one")
+              .select("before", F.get(numbers, F.col("place")).alias("source_no"), F.get(held, F.col("place")).alias("blocks")))
     # Rounding may give a full source a slot too many.
     return (ranked.where(F.col("before") < MAX_REPEATS * F.col("blocks"))
             .groupBy("source_no", F.pmod("before", "blocks").alias("block")).agg(F.count(F.lit(1)).alias("times")))
@@ -103,18 +110,20 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0)
     if not sources:
         return sized.select("doc_id", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
                             F.lit(0).cast("long").alias("taken"))
-    numbers = spark.createDataFrame([(i, *row) for i, row in enumerate(sources)],
-                                    "source_no int, name string, source_size long, target double")
+    units = [block_words if target >= MIN_BLOCKS * block_words else 1 for *_, target in sources]
+    uses = reduce(DataFrame.unionByName, (
+        block_uses(spark, {i: row for i, row in enumerate(sources) if units[i] == unit}, unit) for unit in sorted(set(units))))
+    numbers = spark.createDataFrame([(i, *row, unit) for i, (row, unit) in enumerate(zip(sources, units, strict=True))],
+                                    "source_no int, name string, source_size long, target double, unit long")
     numbers, _ = broadcast_if_small(numbers)
     numbered = sized.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     columns = ["doc_id", "size", "source_size", "target"]
     empty = numbered.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))
     placed = _running_total(numbered.where("size > 0").withColumn("part", F.shiftright("place", 64 - _RANGE_BITS)),
                             "source_no", ["place", "doc_id"], "size")
-    first, last = F.col("before"), F.col("before") + F.col("size")
-    pieces = placed.withColumn("block", F.explode(F.sequence(
-        F.floor(first / block_words), F.floor((last - 1) / block_words))))
-    words = F.least(last, (F.col("block") + 1) * block_words) - F.greatest(first, F.col("block") * block_words)
-    taken = (pieces.withColumn("words", words).join(block_uses(spark, sources, block_words), ["source_no", "block"], "left")
+    first, last, unit = F.col("before"), F.col("before") + F.col("size"), F.col("unit")
+    pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(first / unit), F.floor((last - 1) / unit))))
+    words = F.least(last, (F.col("block") + 1) * unit) - F.greatest(first, F.col("block") * unit)
+    taken = (pieces.withColumn("words", words).join(uses, ["source_no", "block"], "left")
              .groupBy("source_no", "before", *columns).agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).alias("taken")))
     return taken.select(*columns, "taken").unionByName(empty)

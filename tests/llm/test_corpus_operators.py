@@ -213,6 +213,13 @@ def test_mix_comes_near_its_targets(spark):
     assert data_mixing.mix_sources(corpus(spark)).count() == 17 and data_mixing.mix_sources(empty(spark)).count() == 0
 
 
+def test_small_sources_get_their_share_too(spark):
+    sizes = {"a": 40, "b": 20, "c": 9000, None: 50000}
+    docs = spark.createDataFrame([(i, prose(i, n), s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    for some in (docs, docs.where("doc_id < 2")):
+        assert all(abs(r.taken - r.target) <= max(3, 0.03 * r.target) for r in data_mixing.mix_sources(some).collect())
+
+
 def test_scores_follow_counts_in_other_documents(spark):
     docs = corpus(spark)
     texts = [words(t) for _, t in rows_of(docs)]
