@@ -51,11 +51,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document as often as the mix takes it, rounded to whole texts; some not at all."""
+    """Each document as often as the mix takes it, rounded to whole texts; some not at all.
+
+    Null and blank texts go. Repeated rows are taken equally often."""
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times"))))
-            .select(*docs.columns))
+    own, columns = _set_aside(docs, "_id", "_times", "_copy")
+    return (own.join(taken, own["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times"))))
+            .select(*columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

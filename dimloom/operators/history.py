@@ -1,4 +1,4 @@
-"""Dated version history of catalog codes (a type-2 slowly changing dimension)."""
+"""Dated version histories (type-2 slowly changing dimensions)."""
 
 from __future__ import annotations
 
@@ -10,17 +10,35 @@ from dimloom.functions.parsing import integer_code_sort_key
 from dimloom.operators.sequence import with_position
 
 
+def version_history(records: DataFrame, key: list[str], at: str, values: list[str], purpose: str) -> DataFrame:
+    """One row per version of each ``key``.
+
+    ``records`` has one row per key and time ``at``. Rows that follow each other in time and
+    agree in all ``values`` make one version; null agrees only with null. Returns the key, the
+    values, ``valid_from``, ``valid_to`` (the next version's start, null for the last) and ``is_current``.
+
+    The times are put in one global order with consecutive positions, and each row meets
+    its predecessor, and each version start its successor, by joining on positions. A
+    key with a very long history is therefore spread over many tasks, never one.
+    """
+    rows = with_position(records.select(*key, at, *values), [*key, at], f"{purpose}_times")
+    state = F.struct(*key, *values)
+    previous = rows.select((F.col("_pos") + 1).alias("_pos"), state.alias("_before"))
+    starts = rows.join(previous, "_pos", "left").where(~state.eqNullSafe(F.col("_before"))).select(*key, at, *values)
+    versions = with_position(starts, [*key, at], f"{purpose}_versions")
+    following = versions.select((F.col("_pos") - 1).alias("_pos"), F.struct(*key).alias("_next"), F.col(at).alias("_next_at"))
+    valid_to = F.when(F.struct(*key).eqNullSafe(F.col("_next")), F.col("_next_at"))
+    return (versions.join(following, "_pos", "left")
+            .select(*key, *values, F.col(at).alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")))
+
+
 def catalog_history(conformed: DataFrame) -> DataFrame:
     """One row per version of each (group, label)'s code.
 
     Rows are first reduced to one code per (group, label, time), chosen as the lookup
     chooses; this map-side-combined step leaves one row per distinct time, so repeated
     lines cost nothing downstream. Consecutive times with the same code merge into one
-    version. ``valid_to`` is the next version's start, null for the current one.
-
-    The times are put in one global order with consecutive positions, and each row meets
-    its predecessor, and each version start its successor, by joining on positions. A
-    label with a very long history is therefore spread over many tasks, never one.
+    version.
     """
     per_time = (
         conformed.where(F.col(S.DESC).isNotNull() & F.col(S.CODE).isNotNull() & F.col(S.CREATED).isNotNull())
@@ -28,18 +46,4 @@ def catalog_history(conformed: DataFrame) -> DataFrame:
         .agg(F.max(integer_code_sort_key(S.CODE)).alias("_key"))
         .select("group_id", "label", "at", F.col("_key.text").alias("code"))
     )
-    rows = with_position(per_time, ["group_id", "label", "at"], "code_history_times")
-    previous = rows.select((F.col("_pos") + 1).alias("_pos"), F.col("group_id").alias("_pg"),
-                           F.col("label").alias("_pl"), F.col("code").alias("_pc"))
-    same_label_before = (F.col("_pg") == F.col("group_id")) & (F.col("_pl") == F.col("label"))
-    starts = (rows.join(previous, "_pos", "left")
-              .where(F.col("_pg").isNull() | ~same_label_before | (F.col("_pc") != F.col("code")))
-              .select("group_id", "label", "at", "code"))
-    versions = with_position(starts, ["group_id", "label", "at"], "code_history_versions")
-    following = versions.select((F.col("_pos") - 1).alias("_pos"), F.col("group_id").alias("_ng"),
-                                F.col("label").alias("_nl"), F.col("at").alias("_nat"))
-    same_label_after = (F.col("_ng") == F.col("group_id")) & (F.col("_nl") == F.col("label"))
-    valid_to = F.when(same_label_after, F.col("_nat"))
-    return (versions.join(following, "_pos", "left")
-            .select("group_id", "label", "code", F.col("at").alias("valid_from"),
-                    valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")))
+    return version_history(per_time, ["group_id", "label"], "at", ["code"], "code_history")

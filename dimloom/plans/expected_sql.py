@@ -248,6 +248,24 @@ ranked AS (
 )
 SELECT user_id, {_DIMENSION_COLUMNS} FROM ranked WHERE rn = 1"""
 
+USER_DIMENSION_HISTORY_SQL = USER_DIMENSION_CTE + """,
+records AS (
+    SELECT *, coalesce(Fecha_Modificacion, Fecha_Creacion) AS changed,
+           (Cant_Edad, Tipo_Identificacion_Cd, Email_Txt, Tipo_Familia_Txt, Primer_Nombre_Txt, Nombre_Completo_Txt,
+            Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op) AS state
+    FROM dim
+    QUALIFY row_number() OVER (PARTITION BY Numero_Identificacion, changed ORDER BY user_id DESC) = 1
+),
+starts AS (
+    SELECT * FROM records
+    WINDOW w AS (PARTITION BY Numero_Identificacion ORDER BY changed)
+    QUALIFY row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w
+)
+SELECT Numero_Identificacion, changed AS valid_from, lead(changed) OVER w AS valid_to, lead(changed) OVER w IS NULL AS is_current,
+       Cant_Edad, Tipo_Identificacion_Cd, Email_Txt, Tipo_Familia_Txt, Primer_Nombre_Txt, Nombre_Completo_Txt,
+       Vpc_Desarrollo_Op, Vpc_Fidelizacion_Op
+FROM starts WINDOW w AS (PARTITION BY Numero_Identificacion ORDER BY changed)"""
+
 USER_INCREMENTAL_EXTRACT_SQL = USER_DIMENSION_CTE + f"""
 SELECT {_DIMENSION_COLUMNS} FROM dim
 WHERE coalesce(Fecha_Modificacion, Fecha_Creacion) >= TIMESTAMP '2024-06-15 00:00:00'
@@ -428,6 +446,7 @@ EXPECTED_SQL = {
     "user_column_profile": USER_COLUMN_PROFILE_SQL,
     "user_validation_quarantine": USER_VALIDATION_QUARANTINE_SQL,
     "user_dimension_latest": USER_DIMENSION_LATEST_SQL,
+    "user_dimension_history": USER_DIMENSION_HISTORY_SQL,
     "user_incremental_extract": USER_INCREMENTAL_EXTRACT_SQL,
     "catalog_daily_delta_counts": CATALOG_DAILY_DELTA_COUNTS_SQL,
     "catalog_group_names": CATALOG_GROUP_NAMES_SQL,

@@ -267,6 +267,11 @@ def user_dimension_latest_job(spark: SparkSession, root: str, as_of: dt.date = L
     return users.latest_per_document(dimension(spark, root, as_of, keep=(S.USER_ID,)))
 
 
+def user_dimension_history_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY) -> DataFrame:
+    """Dated versions of every document's dimension record."""
+    return users.user_dimension_history(dimension(spark, root, as_of, keep=(S.USER_ID,)))
+
+
 def user_incremental_extract_job(spark: SparkSession, root: str, as_of: dt.date = LOAD_DAY) -> DataFrame:
     """Dimension rows of users changed on the day before the load day."""
     return users.user_incremental_extract(_users(spark, root), rating_lookup(spark, root, as_of), as_of)

@@ -11,6 +11,7 @@ from dimloom import schemas as S
 from dimloom.functions.text import change_time, fill_null_sentinel, lowercase_columns
 from dimloom.functions.windows import LoadWindow, as_date, delta_window, ntz_literal
 from dimloom.operators.filters import user_extract
+from dimloom.operators.history import version_history
 from dimloom.operators.joins import broadcast_if_small
 from dimloom.operators.lookup import CODE, LABEL, lookup_build, lookup_by_day, recode_columns
 from dimloom.operators.materialize import materialize
@@ -117,6 +118,20 @@ def latest_per_document(dimension: DataFrame) -> DataFrame:
             .select(*[F.col(f"_best.{c}").alias(c) for c in columns]))
 
 
+def user_dimension_history(dimension: DataFrame) -> DataFrame:
+    """Dated versions of every document's dimension record, across re-registrations.
+
+    Needs ``user_id`` among the columns. Of several rows of a document with the same change time
+    the largest user id counts. A version ends where any column but the two times changes, and
+    values that come back later start a new one. See :func:`version_history`.
+    """
+    values = [c for c in S.USER_DIMENSION_COLUMNS if c not in ("Numero_Identificacion", "Fecha_Creacion", "Fecha_Modificacion")]
+    records = (dimension.groupBy("Numero_Identificacion", dimension_change_time().alias("_at"))
+               .agg(F.max(F.struct(S.USER_ID, *values)).alias("_best")).select("Numero_Identificacion", "_at", "_best.*"))
+    versions = version_history(records, ["Numero_Identificacion"], "_at", values, "user_history")
+    return versions.select("Numero_Identificacion", "valid_from", "valid_to", "is_current", *values)
+
+
 def user_rating_crosstab(dimension: DataFrame) -> DataFrame:
     """Users per (development, loyalty) rating pair."""
     return dimension.groupBy(*S.RATING_COLUMNS).agg(F.count(F.lit(1)).alias("users"))

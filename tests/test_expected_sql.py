@@ -35,6 +35,7 @@ JOBS = {
     "user_column_profile": jobs.user_column_profile_job,
     "user_validation_quarantine": jobs.user_validation_quarantine_job,
     "user_dimension_latest": jobs.user_dimension_latest_job,
+    "user_dimension_history": jobs.user_dimension_history_job,
     "user_incremental_extract": jobs.user_incremental_extract_job,
     "catalog_daily_delta_counts": jobs.catalog_daily_delta_counts_job,
     "catalog_group_names": jobs.catalog_group_names_job,

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
-from dimloom.plans import keyed, loads, table_jobs, users
+from dimloom.functions.windows import full_window
+from dimloom.plans import catalogs, keyed, loads, table_jobs, users
 from dimloom.sources.csv_sink import read_csv_dataset, write_csv_dataset
 from dimloom.sources.tables import read_table
 
@@ -210,3 +211,23 @@ def test_partitioned_intermediates_come_in_few_files(spark):
     rows = spark.range(0, 4000, 1, 40).select((F.col("id") % 5).alias("day"), "id")
     stored = loads._materialise(rows, ("day",))
     assert stored.count() == 4000 and len(stored.inputFiles()) <= 10
+
+
+def test_merged_deltas_equal_a_new_full_load_and_merge_twice(spark, tmp_path):
+    """A late line of a day that the full load holds, a repeated line and nulls."""
+    manifest = spark.createDataFrame([("Ratings", "r.csv", 10, ","), ("Kinds", "k.csv", 3, ",")],
+                                     "dataset_name string, file_name string, group_id int, separator string")
+    early = [("r.csv", "gold", "1", "2022-01-01"), ("k.csv", None, None, "2021-05-05")]
+    late = [("r.csv", "late", "7", "2022-01-01"), *[("r.csv", "gold", "2", "2022-01-02")] * 2, ("k.csv", "x", None, "2022-01-03")]
+    columns = "catalog_file string, id string, valor string, created_at string"
+    users = spark.createDataFrame([], S.USER_SOURCE_SCHEMA)
+    root, every = str(tmp_path), spark.createDataFrame(early + late, columns)
+    loads.warehouse_load(spark, spark.createDataFrame(early, columns), manifest, users, root, "full", "2022-01-01")
+    loads.catalog_backfill_days(spark, every, manifest, root, dt.date(2022, 1, 1), dt.date(2022, 1, 3))
+    expected = sorted(map(repr, catalogs.conform_catalog_lines(every, manifest, full_window("2022-01-03")).collect()))
+    for _ in range(2):
+        report = loads.catalog_delta_merge(spark, manifest, root)
+        assert {tuple(r) for r in report.collect()} == {("Ratings", 4), ("Kinds", 2)}
+        assert sorted(map(repr, loads.read_full_catalogs(spark, manifest, root).collect())) == expected
+    stored = loads.read_run_report(spark, root, "full", None)
+    assert {tuple(r) for r in stored.collect()} == {("Ratings", 4), ("Kinds", 2), (S.USER_DATASET, 0)}
