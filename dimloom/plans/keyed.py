@@ -2,18 +2,20 @@
 
 The table is partitioned into hash buckets of the document. A merge reads only the
 buckets that the day's changes touch, keeps per document the row with the latest change
-time (then the larger user id), and overwrites just those buckets. Untouched buckets are
+time (then the larger user id), and replaces just those buckets. Untouched buckets are
 never rewritten, and merging the same changes again leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.joins import measure
 from dimloom.plans.users import latest_per_document
-from dimloom.session import new_run_dir
+from dimloom.sources.csv_sink import publish, set_aside
 
 KEY = "Numero_Identificacion"
 BUCKET = "doc_bucket"
@@ -21,6 +23,8 @@ BUCKET = "doc_bucket"
 BUCKETS = "doc_buckets"
 # Size of the values in one bucket, which a merge rewrites as a whole.
 BUCKET_BYTES = 256 << 20
+# Folder in the table, hidden from readers, with merged buckets that wait to be put in place.
+_MERGED = "_merged"
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -47,34 +51,63 @@ def read_keyed_dimension(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKETS, BUCKET)
 
 
-def upsert_keyed_dimension(spark: SparkSession, path: str, changes: DataFrame,
-                           staging_root: str | None = None) -> int:
+def finish_merge(spark: SparkSession, path: str) -> int:
+    """Move the buckets that a merge has written, but not yet put in place, into the table at ``path``.
+
+    A merge calls this itself, first for an earlier merge that stopped part-way. Each bucket is
+    swapped in by renaming, and the old one is kept in ``_replaced``. Returns the number of buckets moved.
+    """
+    merged = f"{path.rstrip('/')}/{_MERGED}"
+    moved = 0
+    for outer in _folders(spark, merged):
+        for bucket in _folders(spark, f"{merged}/{outer}"):
+            publish(spark, f"{merged}/{outer}/{bucket}", f"{path.rstrip('/')}/{outer}/{bucket}")
+            moved += 1
+    set_aside(spark, merged)
+    return moved
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    return sorted(f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory())
+
+
+def stage_merge(spark: SparkSession, path: str, changes: DataFrame) -> None:
+    """Write the buckets of the stored dimension that ``changes`` touch, merged with them, beside the table.
+
+    The table itself stays as it is until :func:`finish_merge`. The folder gets its final name
+    only when all buckets are written, so a half-written merge is never put in place.
+    """
+    stored = spark.read.parquet(path)
+    keyed_changes = _with_bucket(changes, stored.select(BUCKETS).first()[0])
+    # At most one small integer per bucket: the partitions to read and rewrite.
+    touched = sorted(r[0] for r in keyed_changes.select(BUCKET).distinct().collect())
+    if not touched:
+        return
+    columns = [*(c for c in stored.columns if c not in (BUCKETS, BUCKET)), BUCKETS, BUCKET]
+    combined = stored.where(F.col(BUCKET).isin(touched)).select(*columns).unionByName(keyed_changes.select(*columns))
+    staged = f"{path.rstrip('/')}/_merging/{uuid.uuid4().hex}"
+    _by_bucket(latest_per_document(combined)).write.partitionBy(BUCKETS, BUCKET).parquet(staged)
+    publish(spark, staged, f"{path.rstrip('/')}/{_MERGED}")
+
+
+def upsert_keyed_dimension(spark: SparkSession, path: str, changes: DataFrame) -> int:
     """Merge changed dimension rows (with ``user_id``) into the stored dimension.
 
     A changed document replaces the stored row when its change time is later, or equal
     with a larger user id; a new document is inserted; other rows stay. Returns the
-    number of buckets rewritten. The merged buckets are first written to a staging
-    folder under the shared folder, because a table cannot be overwritten while it is
-    read; then only those buckets of the table are replaced.
+    number of buckets rewritten. If the run stops part-way, running it again first puts the
+    remaining buckets in place; until then a reader may miss the one that was being swapped.
     """
+    finish_merge(spark, path)
     # An empty dimension, as before the first day, has no files to take a schema from.
     if spark.read.schema(_with_bucket(changes, 1).schema).parquet(path).isEmpty():
         if changes.isEmpty():
             return 0
         write_keyed_dimension(latest_per_document(changes), path)
         return spark.read.parquet(path).select(BUCKET).distinct().count()
-    stored = spark.read.parquet(path)
-    keyed_changes = _with_bucket(changes, stored.select(BUCKETS).first()[0])
-    # At most one small integer per bucket: the partitions to read and rewrite.
-    touched = sorted(r[0] for r in keyed_changes.select(BUCKET).distinct().collect())
-    if not touched:
-        return 0
-    current = stored.where(F.col(BUCKET).isin(touched))
-    columns = [*(c for c in current.columns if c not in (BUCKETS, BUCKET)), BUCKETS, BUCKET]
-    combined = current.select(*columns).unionByName(keyed_changes.select(*columns))
-    merged = latest_per_document(combined)
-    staging = f"{staging_root or new_run_dir(spark, 'keyed_merge')}/merged"
-    _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(staging)
-    (_by_bucket(spark.read.parquet(staging).select(*columns)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKETS, BUCKET).parquet(path))
-    return len(touched)
+    stage_merge(spark, path, changes)
+    return finish_merge(spark, path)

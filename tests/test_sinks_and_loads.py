@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dimloom import schemas as S
 from dimloom.functions.windows import full_window
 from dimloom.plans import catalogs, keyed, loads, table_jobs, users
+from dimloom.sources import csv_sink
 from dimloom.sources.csv_sink import read_csv_dataset, write_csv_dataset
 from dimloom.sources.tables import read_table
 
@@ -105,9 +106,9 @@ def test_upsert_is_idempotent_and_equals_latest(spark, data_root, tmp_path):
     path = str(tmp_path / "dim")
     keyed.write_keyed_dimension(target, path, buckets=8)
     changes = users.user_incremental_extract(source, lookup, dt.date(2024, 6, 16), keep=(S.USER_ID,))
-    keyed.upsert_keyed_dimension(spark, path, changes, staging_root=str(tmp_path / "s1"))
+    keyed.upsert_keyed_dimension(spark, path, changes)
     once = sorted(map(repr, keyed.read_keyed_dimension(spark, path).collect()))
-    keyed.upsert_keyed_dimension(spark, path, changes, staging_root=str(tmp_path / "s2"))
+    keyed.upsert_keyed_dimension(spark, path, changes)
     twice = sorted(map(repr, keyed.read_keyed_dimension(spark, path).collect()))
     end = F.lit("2024-06-16 00:00:00").cast("timestamp_ntz")
     expected = users.latest_per_document(users.user_dimension(
@@ -155,7 +156,7 @@ def test_merge_uses_the_buckets_the_table_was_written_with(spark, tmp_path, buck
     path = str(tmp_path / "dim")
     keyed.write_keyed_dimension(spark.createDataFrame(rows, columns), path, buckets)
     changes = [(30, "D3", day, day + dt.timedelta(days=2)), (31, "new", day, None), (32, "D4", day - dt.timedelta(days=9), None)]
-    keyed.upsert_keyed_dimension(spark, path, spark.createDataFrame(changes, columns), staging_root=str(tmp_path / "s"))
+    keyed.upsert_keyed_dimension(spark, path, spark.createDataFrame(changes, columns))
     got = {r.Numero_Identificacion: r.user_id for r in keyed.read_keyed_dimension(spark, path).collect()}
     assert keyed.read_keyed_dimension(spark, path).count() == 21
     assert got == {f"D{i}": i for i in range(20)} | {"D3": 30, "new": 31}
@@ -231,3 +232,34 @@ def test_merged_deltas_equal_a_new_full_load_and_merge_twice(spark, tmp_path):
         assert sorted(map(repr, loads.read_full_catalogs(spark, manifest, root).collect())) == expected
     stored = loads.read_run_report(spark, root, "full", None)
     assert {tuple(r) for r in stored.collect()} == {("Ratings", 4), ("Kinds", 2), (S.USER_DATASET, 0)}
+
+
+@pytest.mark.parametrize("removed", [False, True])
+def test_a_merge_stopped_between_two_buckets_is_finished_by_the_next(spark, tmp_path, monkeypatch, removed):
+    # Made-up people in four buckets; every one changes.
+    columns = "user_id long, Numero_Identificacion string, Fecha_Creacion timestamp_ntz, Fecha_Modificacion timestamp_ntz"
+    day = dt.datetime(2024, 1, 1)
+    people = spark.createDataFrame([(i, f"D{i}", day, None) for i in range(40)], columns)
+    changes = spark.createDataFrame([(100 + i, f"D{i}", day, day) for i in range(40)], columns)
+    path = str(tmp_path / "dim")
+    keyed.write_keyed_dimension(people, path, 4)
+    swaps = []
+
+    def stop_at_the_third(session, staged, target):
+        """The first call names the finished merge; the others swap one bucket each."""
+        swaps.append(target)
+        if len(swaps) == 3:
+            if removed:
+                csv_sink.set_aside(session, target)
+            raise OSError("stopped")
+        csv_sink.publish(session, staged, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "publish", stop_at_the_third)
+        with pytest.raises(OSError, match="stopped"):
+            keyed.upsert_keyed_dimension(spark, path, changes)
+    assert keyed.upsert_keyed_dimension(spark, path, changes.limit(0)) == 0
+    got = sorted((r.user_id, r.Numero_Identificacion) for r in keyed.read_keyed_dimension(spark, path).collect())
+    assert got == [(100 + i, f"D{i}") for i in range(40)]
+    assert keyed.upsert_keyed_dimension(spark, path, changes) == 4
+    assert keyed.read_keyed_dimension(spark, path).count() == 40
