@@ -24,9 +24,6 @@ MAX_REPEATED_PERCENT = 50
 MIN_WORDS_CHARACTERS, MAX_CHARACTER_DISTANCE = 50, 0.32
 MIN_WORDS_COMMON, MAX_COMMON_DISTANCE = 150, 0.28
 
-# Documents from which a language without a word list has a reference.
-MIN_DOCUMENTS = 100
-
 # The commonest words of each language.
 COMMON_WORDS = {
     "en": "the of and to a in that is was for with as on be by it at from this are or an have not",
@@ -86,21 +83,22 @@ def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _languages(tags: pa.Array) -> np.ndarray:
-    """The language of each tag: ``en`` for ``EN``, ``en-US`` and ``en_GB``. Null stays null."""
-    return np.array([tag and tag.lower().replace("_", "-").split("-")[0] for tag in tags.to_pylist()], object)
+    """The language of each tag: ``en`` for ``EN``, ``en-US`` and ``en_GB``. Null where the tag isn't a
+    code of two or three letters, so there are never more than some 18,000 languages."""
+    codes = [(tag or "").lower().replace("_", "-").split("-")[0] for tag in tags.to_pylist()]
+    return np.array([code if len(code) in (2, 3) and code.isascii() and code.isalpha() else None for code in codes], object)
 
 
 def language_references(docs: DataFrame) -> References:
     """Both histograms summed over all documents of each language. Every document weighs the
     same, so a few very long ones don't set the norm. A language outside ``COMMON_WORDS`` has only that of
-    characters, and only from ``MIN_DOCUMENTS`` documents on.
+    characters.
 
     One row of some eighty counts per task and language is summed up."""
     size = _WITHIN + len(_LISTED) + 1
 
     def totals(batches):
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
-        documents: dict[str, int] = defaultdict(int)
         for whole in batches:
             for batch in slices(whole, "text"):
                 texts = Texts.of(batch.column("text"))
@@ -109,14 +107,11 @@ def language_references(docs: DataFrame) -> References:
                 languages = _languages(batch.column("lang"))
                 for language in set(languages) - {None}:
                     sums[language] += both[languages == language].sum(axis=0)
-                    documents[language] += int((languages == language).sum())
         for language, total in sums.items():
-            yield pa.record_batch({"lang": [language] * size, "at": np.arange(size), "n": total,
-                                   "documents": np.full(size, documents[language])})
+            yield pa.record_batch({"lang": [language] * size, "at": np.arange(size), "n": total})
 
-    rows = (docs.select("lang", "text").mapInArrow(totals, "lang string, at long, n long, documents long")
-            .groupBy("lang", "at").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-            .where(F.col("lang").isin(*COMMON_WORDS) | (F.col("documents") >= MIN_DOCUMENTS)).collect())
+    rows = (docs.select("lang", "text").mapInArrow(totals, "lang string, at long, n long")
+            .groupBy("lang", "at").agg(F.sum("n").alias("n")).collect())
     found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
     for row in rows:
         found[row["lang"]][row["at"]] = row["n"]
@@ -128,9 +123,10 @@ def score_quality(docs: DataFrame, references: References | None = None) -> Data
 
     ``docs`` has ``text`` and ``lang``. A text fails at once with fewer than ``MIN_WORDS`` words or
     with more than half of them in repeated runs of three; a null text has no words. The others
-    are compared with the references of their language, or where it is null with the nearest; a text in a
-    language with too few documents for a reference passes. Distances that were not taken are null. References are
-    measured over ``docs`` unless given. A column of ``docs`` named ``quality`` is replaced.
+    are compared with the references of their language, or where it is null with the nearest. A language outside
+    ``COMMON_WORDS`` may have few documents, and junk among them: its texts also pass if their characters are near
+    those of a language with a word list. Distances that were not taken are null. References are measured over
+    ``docs`` unless given. A column of ``docs`` named ``quality`` is replaced.
     """
     references = language_references(docs) if references is None else references
     kept = docs.drop("quality")
@@ -152,11 +148,13 @@ def _quality(batch: pa.RecordBatch, references: References) -> pa.StructArray:
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n_words)
     nearest = np.full((2, len(texts)), np.inf)
     languages = _languages(batch.column("lang"))
+    unlisted = np.array([language not in COMMON_WORDS for language in languages], bool)
     for language, reference in references.items():
         mine = (languages == language) | np.equal(languages, None)
-        for k, (counts, expected) in enumerate(zip((classes, common), reference, strict=True)):
-            if expected is not None:
-                nearest[k, mine] = np.minimum(nearest[k, mine], _distance(counts[mine], expected))
+        compared = (mine | unlisted if language in COMMON_WORDS else mine, mine)
+        for k, (counts, expected, rows) in enumerate(zip((classes, common), reference, compared, strict=True)):
+            if expected is not None and rows.any():
+                nearest[k, rows] = np.minimum(nearest[k, rows], _distance(counts[rows], expected))
     nearest[0, n_words < MIN_WORDS_CHARACTERS] = np.inf
     nearest[1, n_words < MIN_WORDS_COMMON] = np.inf
     taken = np.isfinite(nearest)
