@@ -17,7 +17,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +24,10 @@ from dimloom.llm.textarrays import Texts, free_unused_memory, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The recursion keeps every step of a piece, so its rows grow with the square of the length.
-# The few longer pieces go to the library that defines the encoding.
-LONGEST_PIECE = 128
+# The first query keeps every step of a piece, which is fastest for words, but makes rows that grow
+# with the square of the length. Longer pieces, such as sentences written without blanks, go
+# through the second, which keeps only the latest token of each position.
+LONG_PIECE = 128
 # Pieces contracted at a time, and pieces remembered by a task.
 _PIECES_AT_ONCE, _PIECES_KEPT = 50_000, 400_000
 
@@ -58,6 +58,34 @@ SELECT list(token ORDER BY place) AS ids, string_agg(hex, '' ORDER BY place) AS
 FROM settled JOIN vocabulary USING (token) GROUP BY piece ORDER BY piece
 """
 
+# Here a place is its piece times 2**32 plus its position. Each step contracts all pairs of a piece's lowest
+# rank, every second one where they overlap. The result is the same as one pair at a time, because in a
+# trained vocabulary a new token only forms pairs of higher rank. A token merged into the one before becomes -1.
+_CONTRACT_LONG = """
+WITH RECURSIVE tokens(place, token) USING KEY (place) AS (
+    SELECT place, token FROM pieces
+    UNION
+    (WITH neighbours AS (
+        SELECT place >> 32 AS piece, place, token, lead(place) OVER bypiece AS after, lead(token) OVER bypiece AS following
+        FROM recurring.tokens WHERE token >= 0 AND place >> 32 IN (SELECT place >> 32 FROM tokens)
+        WINDOW bypiece AS (PARTITION BY place >> 32 ORDER BY place)
+    ), lowest AS (
+        SELECT piece, place, after, merged
+        FROM neighbours n JOIN merges m ON m.token = n.token AND m.following = n.following
+        QUALIFY merged = min(merged) OVER (PARTITION BY piece)
+    ), begins AS (
+        SELECT *, lag(after) OVER (PARTITION BY piece ORDER BY place) IS DISTINCT FROM place AS begin FROM lowest
+    ), overlapping AS (
+        SELECT *, sum(begin::INT) OVER (PARTITION BY piece ORDER BY place) AS run FROM begins
+    ), chosen AS (
+        SELECT * FROM overlapping QUALIFY row_number() OVER (PARTITION BY piece, run ORDER BY place) % 2 = 1
+    )
+    SELECT place, merged FROM chosen UNION ALL SELECT after, -1 FROM chosen)
+)
+SELECT list(token ORDER BY place) AS ids, string_agg(hex, '' ORDER BY place) AS hex
+FROM tokens JOIN vocabulary USING (token) GROUP BY place >> 32 ORDER BY place >> 32
+"""
+
 
 def read_ranks(path: str) -> bytes:
     """A rank file's content: a base64 token and its rank on each line."""
@@ -74,7 +102,6 @@ class _Encoder:
         self.ids: dict[str, bytes] = {}
         self.bytes: dict[str, bytes] = {}
         self.single_bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.whole = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
         merges = [(self.ranks[token[:i]], self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
                   for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
@@ -86,8 +113,8 @@ class _Encoder:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, each at most ``LONGEST_PIECE`` bytes long or a token of its own."""
+    def _learn(self, pieces: list[str], contract: str = _CONTRACT, position_bits: int = 10) -> None:
+        """Encode new pieces by the query ``contract``."""
         data = [piece.encode() for piece in pieces]
         tokens = [self.ranks.get(x, -1) for x in data]
         lengths = np.array([len(x) if token < 0 else 1 for x, token in zip(data, tokens, strict=True)])
@@ -95,9 +122,9 @@ class _Encoder:
         begins = np.cumsum(lengths) - lengths
         ready = np.array(tokens) >= 0
         given[begins[ready]] = np.array(tokens)[ready]
-        places = np.arange(len(given)) - np.repeat(begins, lengths) + 1024 * np.repeat(np.arange(len(pieces)), lengths)
+        places = np.arange(len(given)) - np.repeat(begins, lengths) + (np.repeat(np.arange(len(pieces)), lengths) << position_bits)
         self.db.register("pieces", pa.table({"place": places, "token": given}))
-        found = self.db.execute(_CONTRACT).to_arrow_table().combine_chunks()
+        found = self.db.execute(contract).to_arrow_table().combine_chunks()
         self.db.unregister("pieces")
         ids, text = found["ids"].combine_chunks(), Texts.of(found["hex"])
         numbers, decoded = ids.flatten().to_numpy().tobytes(), bytes.fromhex(text.data.tobytes().decode())
@@ -116,10 +143,9 @@ class _Encoder:
         if len(self.ids) > _PIECES_KEPT:
             self.forget()
         fresh = list(set(chain.from_iterable(split)).difference(self.ids))
-        for piece in [x for x in fresh if len(x) > LONGEST_PIECE // 4 and len(x.encode()) > LONGEST_PIECE]:
-            ids = self.whole.encode_ordinary(piece)
-            self.ids[piece], self.bytes[piece] = np.array(ids, np.int32).tobytes(), self.whole.decode_bytes(ids)
-        fresh = [x for x in fresh if x not in self.ids]
+        if long := [x for x in fresh if len(x) > LONG_PIECE // 4 and len(x.encode()) > LONG_PIECE]:
+            self._learn(long, _CONTRACT_LONG, 32)
+            fresh = [x for x in fresh if x not in self.ids]
         for at in range(0, len(fresh), _PIECES_AT_ONCE):
             self._learn(fresh[at:at + _PIECES_AT_ONCE])
         return ([b"".join(map(self.ids.__getitem__, own)) for own in split],

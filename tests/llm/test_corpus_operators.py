@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -166,6 +167,21 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     assert byte_bpe.encode_texts(empty(spark), ranks).count() == 0
 
 
+def test_long_pieces_without_blanks_equal_tiktoken(spark):
+    ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
+                                  mergeable_ranks=byte_bpe._Encoder(ranks, byte_bpe.SPLIT_PATTERN).ranks)
+    rng = random.Random(7)
+    # Made-up runs of letters, signs and blanks: overlapping equal pairs, lengths around the limit between the two queries.
+    texts = ["a" * n for n in (127, 128, 129, 130, 1001, 30_000)] + [" " * 700 + "x", "=" * 999, "-=" * 300, "ab" * 500 + "a"]
+    texts += ["".join(rng.choices("etaoinshr", k=n)) for n in range(120, 400, 7)]
+    texts += ["".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(n)) for n in (40, 43, 300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(texts)])], "doc_id long, text string")
+    for row in byte_bpe.encode_texts(docs, ranks).collect():
+        assert row.token_ids == reference.encode_ordinary(row.text)
+        assert bytes(row.decoded) == row.text.encode()
+
+
 def test_quality_counts_and_verdicts(spark):
     docs = corpus(spark)
     for row in score_quality(docs).collect():
@@ -198,6 +214,17 @@ def test_junk_is_rejected_in_every_language(spark):
     assert all(r.kept == (r.doc_id < 1000) for r in judged)
 
 
+def test_verdicts_do_not_hang_on_how_many_documents_a_language_has(spark):
+    # Made-up junk beside 3, 99 or 100 made-up texts of one language; and languages of one text or two, one of them junk.
+    junk = " ".join(f"#{i}$%&|{i * i}<>" for i in range(80))
+    english = [(i, prose(i, 80), "en") for i in range(20)]
+    for others in (3, 98, 99, 100):
+        rows = [*english, *((100 + i, prose(i, 80), "it") for i in range(others)), (1000, junk, "it"),
+                (300, prose(300, 80), "nl"), (301, prose(301, 80), "pt"), (302, prose(302, 80), "not a language")]
+        judged = score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).select("doc_id", "quality.kept").collect()
+        assert {r.doc_id for r in judged if not r.kept} == {1000}
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, 40 + i % 50), [None, "a", "b", "c"][i % 4 if i % 9 else 1]) for i in range(2000)],
                                  "doc_id long, text string, source string").withColumn("size", F.lit("x"))
