@@ -82,3 +82,26 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, tables), f"corpus_{name.replace(' ', '_')}")
     return docs
+
+
+def count_tokens_left(encoded: DataFrame) -> DataFrame:
+    """Tokens of the prepared corpus by ``source`` and ``lang``, null being a value of its own.
+
+    ``encoded`` is what :func:`run` returns, in which the mix may hold a document several times.
+    ``documents`` and ``unique_tokens`` count each document once, ``texts`` and ``tokens`` as often as the mix
+    takes it; where the two are far apart, the source needs more documents or less weight. A null
+    ``token_ids`` has no tokens.
+    """
+    size = F.coalesce(F.size("token_ids"), F.lit(0)).cast("long")
+    sized = encoded.select("source", "lang", "doc_id", F.greatest(size, F.lit(0)).alias("size"))
+    # Copies are summed up first, so a source with most of the rows is spread over all tasks.
+    each = sized.groupBy("source", "lang", "doc_id").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("size").alias("tokens"), F.max("size").alias("unique_tokens"))
+    return each.groupBy("source", "lang").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("texts").alias("texts"),
+        F.sum("tokens").alias("tokens"), F.sum("unique_tokens").alias("unique_tokens"))
+
+
+def token_budget_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepare the ``documents`` table in the folder ``tables`` and count the tokens left, to plan a training mix."""
+    return count_tokens_left(run(spark, tables))

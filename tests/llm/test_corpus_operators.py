@@ -317,3 +317,11 @@ def test_hashes_sort_stably_also_where_only_their_last_bits_differ():
     for keys in (random.integers(0, 2**64, 5000, np.uint64), random.integers(0, 9, 5000).astype(np.uint64),
                  random.integers(0, 40, 5000).astype(np.uint64) << np.uint64(8), np.empty(0, np.uint64), np.ones(1, np.uint64)):
         assert (sorting_order(keys) == np.argsort(keys, kind="stable")).all()
+
+
+def test_tokens_left_count_repeated_documents_both_ways(spark):
+    rows = [(1, "a", "en", [5, 6]), (1, "a", "en", [5, 6]), (2, "a", "en", [7]), (3, None, "en", []), (4, None, None, None), (4, None, None, None)]
+    encoded = spark.createDataFrame(rows, "doc_id long, source string, lang string, token_ids array<int>").withColumn("size", F.lit("x"))
+    got = {(r.source, r.lang): (r.documents, r.texts, r.tokens, r.unique_tokens) for r in corpus_pipeline.count_tokens_left(encoded).collect()}
+    assert got == {("a", "en"): (2, 3, 5, 3), (None, "en"): (1, 1, 0, 0), (None, None): (1, 2, 0, 0)}
+    assert corpus_pipeline.count_tokens_left(encoded.limit(0)).count() == 0
