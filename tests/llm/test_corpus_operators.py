@@ -96,6 +96,23 @@ def test_counting_tasks_hold_a_bounded_number_of_shingles(spark, monkeypatch):
     assert 0 < max(held) < 2 * 500
 
 
+def test_centres_visit_few_blocks(spark, monkeypatch):
+    visited, visits = [], jaccard_join._visits
+
+    def noted(*args):
+        found, parts = visits(*args)
+        visited.extend((len(r.visited), args[-1]) for r in found.collect())
+        return found, parts
+
+    monkeypatch.setattr(jaccard_join, "_visits", noted)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
+    # Made-up families of ten near copies, all with one passage in common.
+    docs = spark.createDataFrame([(i, prose(i // 10, 60) + f" {prose(1000, 15)} end{i % 10} end") for i in range(400)], "doc_id long, text string")
+    assert near_duplicate_groups(docs).select("component_id").distinct().count() == 40
+    assert min(blocks for _, blocks in visited) > 20
+    assert sum(n for n, _ in visited) < 5 * len(visited)
+
+
 def test_plain_personal_data_matches_its_patterns(spark):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
