@@ -15,7 +15,7 @@ from dimloom.operators.quality import user_validation_reasons
 from dimloom.plans import keyed, snapshots, table_jobs, user_reports
 from dimloom.plans.load_coverage import load_coverage_gaps
 from dimloom.plans.loads import resolve_load_requests
-from dimloom.plans.users_graph import user_name_groups
+from dimloom.plans.users_graph import _name_links, user_name_groups
 
 
 def one_slip_apart(a: str, b: str) -> bool:
@@ -46,6 +46,12 @@ def test_names_group_as_comparing_all_would(spark, data_root):
     assert user_name_groups(made.limit(0)).count() == 0
 
 
+def test_only_names_with_a_near_name_get_keys(spark):
+    # Names made up for this test; the last two are one slip apart.
+    names = spark.createDataFrame(list(enumerate(["maria lopez", "juan perez", "olga ruiz", "olga ruis"])), "node long, name string")
+    assert {r.node for r in _name_links(names).collect()} == {2, 3}
+
+
 def expected_gaps(requests):
     start, covers = dt.date(2020, 1, 1), []
     resolved = {r.request_id: r for r in resolve_load_requests(requests).collect()}
