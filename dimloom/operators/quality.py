@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,10 +54,10 @@ def user_document_duplicates(users: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Nulls, blanks (text empty after removing spaces) and exact distinct values per column.
 
-    Null and blank counts come from one plain aggregation. Distinct values are counted
-    by unpivoting every value to ``(column, value as text)`` and grouping twice: the
-    first grouping removes repeats within each task before the shuffle, so a column with
-    few values moves few rows. Casting to text keeps distinct values distinct.
+    Null and blank counts come from one plain aggregation. Each column's distinct values are
+    counted apart, so a task reads and holds values of one column only. Repeats are removed
+    within each task before the shuffle, so a column with few values moves few rows. Whole
+    numbers and times keep their short form; other values are compared as text.
     """
     fields = df.schema.fields
     counts = []
@@ -67,12 +69,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     rows = ", ".join(f"{i}, '{f.name}', n{i}, b{i}" for i, f in enumerate(fields))
     nulls = df.agg(*counts).selectExpr(
         f"stack({len(fields)}, {rows}) as (_i, column_name, null_count, blank_count)")
-    values = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.col(f"`{f.name}`").cast("string").alias("_v"))
-        for i, f in enumerate(fields)]))
-    distinct = (df.select(values.alias("_p")).select("_p.*").where(F.col("_v").isNotNull())
-                .groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count")))
+
+    def distinct_values(i: int, field: T.StructField) -> DataFrame:
+        value = F.col(f"`{field.name}`")
+        if not isinstance(field.dataType, (T.IntegralType, T.TimestampNTZType)):
+            value = value.cast("string")
+        values = df.select(value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        return values.agg(F.count(F.lit(1)).alias("distinct_count")).select(F.lit(i).alias("_i"), "distinct_count")
+
+    distinct = reduce(DataFrame.unionByName, (distinct_values(i, field) for i, field in enumerate(fields)))
     return (nulls.join(distinct, "_i", "left")
             .select("column_name", "null_count", "blank_count",
                     F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))

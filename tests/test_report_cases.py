@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from dimloom.operators.quality import column_profile
 from dimloom.plans import users, users_graph
 
 
@@ -39,3 +40,12 @@ def test_person_takes_each_column_from_its_latest_filled_row(spark):
     assert got == {
         (1, 3, 31, day(2020, 5, 1), day(2023, 1, 1), "D1", "CC", "C@D.co ", "x", "Ana", "Ana C", "3", "odd"),
         (4, 1, 5, day(2024, 1, 1), day(2024, 1, 1), None, None, None, None, None, None, "-1", "-1")}
+
+
+def test_profile_reads_one_column_at_a_time_for_distinct_values(spark, tmp_path):
+    # Made-up rows.
+    spark.range(40).selectExpr("id", "cast(id % 7 as string) as word", "if(id % 2 = 0, null, ' ') as blank").write.parquet(f"{tmp_path}/rows")
+    profile = column_profile(spark.read.parquet(f"{tmp_path}/rows"))
+    assert sorted(map(tuple, profile.collect())) == [("blank", 20, 20, 1), ("id", 0, 0, 40), ("word", 0, 0, 7)]
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert all(f"ReadSchema: struct<{c}>" in plan for c in ("id:bigint", "word:string", "blank:string"))
