@@ -2,24 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom import schemas as S
 from dimloom.functions.parsing import integer_code_sort_key
+from dimloom.operators.materialize import materialize
 from dimloom.operators.sequence import with_position
 
 
-def version_history(records: DataFrame, key: list[str], at: str, values: list[str], purpose: str) -> DataFrame:
+# Times of one key from which its history is spread over many tasks.
+LONG_HISTORY = 100_000
+
+
+def version_history(records: DataFrame, key: list[str], at: str, values: list[str], purpose: str,
+                    long_history: int = LONG_HISTORY) -> DataFrame:
     """One row per version of each ``key``.
 
     ``records`` has one row per key and time ``at``. Rows that follow each other in time and
     agree in all ``values`` make one version; null agrees only with null. Returns the key, the
     values, ``valid_from``, ``valid_to`` (the next version's start, null for the last) and ``is_current``.
 
+    Each key's times are ordered in one task, which takes one shuffle. Keys with more than
+    ``long_history`` times, such as a placeholder document, go another way (:func:`_spread_history`).
+    """
+    stored = materialize(records.select(*key, at, *values), f"{purpose}_records")
+    counts = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > long_history)
+    long_keys = materialize(counts.select(F.struct(*key).alias("_long")), f"{purpose}_long_keys")
+    if long_keys.isEmpty():
+        return _grouped_history(stored, key, at, values)
+    # So few keys can be this long that they fit every task.
+    is_long = F.struct(*key).eqNullSafe(F.col("_long"))
+    return _grouped_history(stored.join(F.broadcast(long_keys), is_long, "left_anti"), key, at, values).unionByName(
+        _spread_history(stored.join(F.broadcast(long_keys), is_long, "left_semi"), key, at, values, purpose))
+
+
+def _grouped_history(records: DataFrame, key: list[str], at: str, values: list[str]) -> DataFrame:
+    """:func:`version_history` with all times of a key in one task."""
+    order = Window.partitionBy(*key).orderBy(at)
+    state = F.struct(F.lit(1), *values)
+    starts = records.withColumn("_before", F.lag(state).over(order)).where(~state.eqNullSafe(F.col("_before")))
+    return (starts.withColumn("valid_to", F.lead(at).over(order))
+            .select(*key, *values, F.col(at).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
+def _spread_history(records: DataFrame, key: list[str], at: str, values: list[str], purpose: str) -> DataFrame:
+    """:func:`version_history` with the times of a key spread over many tasks.
+
     The times are put in one global order with consecutive positions, and each row meets
-    its predecessor, and each version start its successor, by joining on positions. A
-    key with a very long history is therefore spread over many tasks, never one.
+    its predecessor, and each version start its successor, by joining on positions.
     """
     rows = with_position(records.select(*key, at, *values), [*key, at], f"{purpose}_times")
     state = F.struct(*key, *values)

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from dimloom.operators.history import catalog_history
+from dimloom.operators.history import catalog_history, version_history
 from dimloom.operators.sequence import with_position
 
 
@@ -58,3 +58,13 @@ def test_long_history_of_one_label(spark):
     got = sorted((tuple(r) for r in catalog_history(df.repartition(5)).collect()), key=repr)
     assert got == _expected_history(rows)
     assert catalog_history(df).where(F.col("is_current")).count() == 3
+
+
+def test_short_histories_take_one_shuffle_and_equal_long_ones(spark):
+    rng = random.Random(8)
+    rows = {(rng.choice("aab"), rng.randrange(300)): (rng.choice([None, "x", "y"]), rng.choice([1, None])) for _ in range(300)}
+    df = spark.createDataFrame([(*k, *v) for k, v in rows.items()], "k string, at int, v string, w int")
+    short, mixed, spread = (version_history(df, ["k"], "at", ["v", "w"], "test_history", n) for n in (1000, 120, 0))
+    assert short._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = sorted(map(repr, short.collect()))
+    assert expected == sorted(map(repr, mixed.collect())) == sorted(map(repr, spread.collect()))
