@@ -342,3 +342,12 @@ def test_tokens_left_count_repeated_documents_both_ways(spark):
     got = {(r.source, r.lang): (r.documents, r.texts, r.tokens, r.unique_tokens) for r in corpus_pipeline.count_tokens_left(encoded).collect()}
     assert got == {("a", "en"): (2, 3, 5, 3), (None, "en"): (1, 1, 0, 0), (None, None): (1, 2, 0, 0)}
     assert corpus_pipeline.count_tokens_left(encoded.limit(0)).count() == 0
+
+
+def test_texts_are_not_shuffled_to_keep_one_of_near_duplicates(spark):
+    # Made-up texts: two near copies, one other and one without an id.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "end"])), (3, "another text of only a few words"), (None, " ".join(words))]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
