@@ -127,6 +127,16 @@ def test_column_dependencies_equal_trying_every_set(spark):
         assert sorted(map(tuple, got.collect())) == expected_dependencies(own, columns)
 
 
+def test_sets_with_a_nearly_unique_column_are_counted_over_few_rows(spark, monkeypatch):
+    rng, stored = random.Random(5), {}
+    keep = user_reports.materialize
+    monkeypatch.setattr(user_reports, "materialize", lambda df, purpose: stored.setdefault(purpose, keep(df, purpose)))
+    rows = [(i - i % 30 // 29, rng.randrange(45), rng.choice([None, "x"]), i // 20) for i in range(60)]
+    got = user_reports.column_dependencies(spark.createDataFrame(rows, "a int, b int, c string, d int"))
+    assert sorted(map(tuple, got.collect())) == expected_dependencies(rows, ["a", "b", "c", "d"])
+    assert stored["column_repeats"].where("base = 0").count() == 4
+
+
 def test_samples_are_stable_and_exact(spark, data_root):
     users = spark.read.parquet(f"{data_root}/sf0.01/app_users.parquet")
     drawn = user_reports.user_stratified_sample(users, 20, seed=3)
