@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -199,6 +200,29 @@ def test_long_pieces_without_blanks_equal_tiktoken(spark):
         assert bytes(row.decoded) == row.text.encode()
 
 
+@pytest.mark.parametrize("pattern", [byte_bpe.SPLIT_PATTERN, r"\p{L}+ \p{L}+|\s+|\S"])
+def test_white_space_and_signs_split_as_in_the_whole_text(pattern):
+    ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    encoder = byte_bpe._Encoder(ranks, pattern)
+    reference = tiktoken.Encoding("own", pat_str=pattern, special_tokens={}, mergeable_ranks=encoder.ranks)
+    rng = random.Random(11)
+    # Made-up runs of blanks, other white space, signs and parts of words.
+    parts = [*"    \n\t\x1c\x85\xa0\u2003\u3000\u200bab1²é中🎉.'’“", "'s", "'ll", "light"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    ids, decoded = encoder.encode(pa.array([None, *texts]))
+    assert ids.to_pylist() == [[], *map(reference.encode_ordinary, texts)]
+    assert decoded.to_pylist() == [b"", *(reference.decode_bytes(x) for x in ids.to_pylist()[1:])]
+
+
+def test_words_that_occur_again_are_split_once():
+    encoder = byte_bpe._Encoder(byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken")), byte_bpe.SPLIT_PATTERN)
+    split, lengths = encoder.split, []
+    encoder.split = lambda text: lengths.append(len(text)) or split(text)
+    text = "stone and river, " * 500
+    ids, _ = encoder.encode(pa.array([text] * 20))
+    assert len(ids[0]) == len(ids[19]) > 1500 and sum(lengths) < 100
+
+
 def test_quality_counts_and_verdicts(spark):
     docs = corpus(spark)
     for row in score_quality(docs).collect():
