@@ -185,6 +185,21 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     assert byte_bpe.encode_texts(empty(spark), ranks).count() == 0
 
 
+def test_encoder_forgets_rare_pieces_and_keeps_common_ones(monkeypatch):
+    encoder = byte_bpe._Encoder(byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken")), byte_bpe.SPLIT_PATTERN)
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={}, mergeable_ranks=encoder.ranks)
+    monkeypatch.setattr(byte_bpe, "_PIECES_KEPT", 50)
+    learned, learn = Counter(), encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.update(pieces), learn(pieces)))
+    rng = random.Random(5)
+    for _ in range(5):
+        # Made-up words: two in every text, the others in one only.
+        text = " ".join(["qzxvkj the wqpfzz", *("".join(rng.choices("bcdfgkqxz", k=9)) for _ in range(60)), "qzxvkj the wqpfzz"])
+        assert encoder.encode(pa.array([text]))[0].to_pylist() == [reference.encode_ordinary(text)]
+        assert len(encoder.ids) <= 50 + 70
+    assert learned[" wqpfzz"] == 1 and learned[" the"] == 0
+
+
 def test_long_pieces_without_blanks_equal_tiktoken(spark):
     ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
     reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
