user_dimension_history: build histories straight from the dimension

Symptom: the dimension was stored, then read back up to four times, and its wide rows were shuffled twice.
Evidence: over 2 million users the query read 11,044,486 rows, shuffled 570 MB and used 0.39 GB of disk; over 200,000 users it read 594,113 rows and shuffled 51 MB.
Fix: rows are dealt by document once, and that one shuffle serves both choosing the row of each time and ordering the times. Documents with very long histories are found by a count first and still spread over many tasks.
Effect: at 1 GB of input CPU 806 -> 698 s, shuffle 5.86 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.03 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 3304 -> 2586 s, shuffle 35.25 -> 18.90 GB, spill 0.00 -> 0.00 GB, read 22.24 -> 12.18 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 782 -> 679 s, shuffle 5.85 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.03 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -16,25 +16,36 @@ LONG_HISTORY = 100_000
 
 
 def version_history(records: DataFrame, key: list[str], at: str, values: list[str], purpose: str,
-                    long_history: int = LONG_HISTORY) -> DataFrame:
+                    long_history: int = LONG_HISTORY, prefer: tuple[str, ...] = ()) -> DataFrame:
     """One row per version of each ``key``.
 
-    ``records`` has one row per key and time ``at``. Rows that follow each other in time and
-    agree in all ``values`` make one version; null agrees only with null. Returns the key, the
-    values, ``valid_from``, ``valid_to`` (the next version's start, null for the last) and ``is_current``.
+    ``records`` has one row per key and time ``at``, or several if ``prefer`` is given: then the row
+    with the greatest ``prefer`` columns counts, and of equals the one with the greatest ``values``.
+    Rows that follow each other in time and agree in all ``values`` make one version; null agrees only
+    with null. Returns the key, the values, ``valid_from``, ``valid_to`` (the next version's start, null
+    for the last) and ``is_current``.
 
-    Each key's times are ordered in one task, which takes one shuffle. Keys with more than
-    ``long_history`` times, such as a placeholder document, go another way (:func:`_spread_history`).
+    Each key's rows are ordered in one task, which takes one shuffle. Keys with more than
+    ``long_history`` rows, such as a placeholder document, go another way (:func:`_spread_history`).
+    ``records`` is read once to count its keys and once for the history, and once more if there are long keys.
     """
-    stored = materialize(records.select(*key, at, *values), f"{purpose}_records")
-    counts = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > long_history)
-    long_keys = materialize(counts.select(F.struct(*key).alias("_long")), f"{purpose}_long_keys")
+    def one_per_time(rows: DataFrame) -> DataFrame:
+        if not prefer:
+            return rows
+        best = F.max(F.struct(*prefer, *values)).alias("_best")
+        return rows.groupBy(*key, at).agg(best).select(*key, at, *(F.col(f"_best.{c}").alias(c) for c in values))
+
+    counts = records.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > long_history)
+    long_keys = materialize(counts.select(F.xxhash64(*key).alias("_long")), f"{purpose}_long_keys")
+    rows = records.select(*key, at, *prefer, *values)
     if long_keys.isEmpty():
-        return _grouped_history(stored, key, at, values)
-    # So few keys can be this long that they fit every task.
-    is_long = F.struct(*key).eqNullSafe(F.col("_long"))
-    return _grouped_history(stored.join(F.broadcast(long_keys), is_long, "left_anti"), key, at, values).unionByName(
-        _spread_history(stored.join(F.broadcast(long_keys), is_long, "left_semi"), key, at, values, purpose))
+        return _grouped_history(one_per_time(rows.repartition(*key)), key, at, values)
+    # So few keys can be this long that they fit every task. Hashes take less memory there than the keys;
+    # a short key with the hash of a long one goes the other way too, to the same result.
+    is_long = F.xxhash64(*key) == F.col("_long")
+    short, long = (rows.join(F.broadcast(long_keys), is_long, how) for how in ("left_anti", "left_semi"))
+    return _grouped_history(one_per_time(short.repartition(*key)), key, at, values).unionByName(
+        _spread_history(one_per_time(long), key, at, values, purpose))
 
 
 def _grouped_history(records: DataFrame, key: list[str], at: str, values: list[str]) -> DataFrame:
@@ -77,4 +88,5 @@ def catalog_history(conformed: DataFrame) -> DataFrame:
         .agg(F.max(integer_code_sort_key(S.CODE)).alias("_key"))
         .select("group_id", "label", "at", F.col("_key.text").alias("code"))
     )
-    return version_history(per_time, ["group_id", "label"], "at", ["code"], "code_history")
+    stored = materialize(per_time, "code_history_records")
+    return version_history(stored, ["group_id", "label"], "at", ["code"], "code_history")

@@ -126,9 +126,8 @@ def user_dimension_history(dimension: DataFrame) -> DataFrame:
     values that come back later start a new one. See :func:`version_history`.
     """
     values = [c for c in S.USER_DIMENSION_COLUMNS if c not in ("Numero_Identificacion", "Fecha_Creacion", "Fecha_Modificacion")]
-    records = (dimension.groupBy("Numero_Identificacion", dimension_change_time().alias("_at"))
-               .agg(F.max(F.struct(S.USER_ID, *values)).alias("_best")).select("Numero_Identificacion", "_at", "_best.*"))
-    versions = version_history(records, ["Numero_Identificacion"], "_at", values, "user_history")
+    records = dimension.withColumn("_at", dimension_change_time())
+    versions = version_history(records, ["Numero_Identificacion"], "_at", values, "user_history", prefer=(S.USER_ID,))
     return versions.select("Numero_Identificacion", "valid_from", "valid_to", "is_current", *values)
 
 

@@ -7,8 +7,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from dimloom import schemas as S
 from dimloom.operators.history import catalog_history, version_history
 from dimloom.operators.sequence import with_position
+from dimloom.plans.users import user_dimension_history
 
 
 def test_positions_are_consecutive_in_sort_order(spark):
@@ -68,3 +70,32 @@ def test_short_histories_take_one_shuffle_and_equal_long_ones(spark):
     assert short._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     expected = sorted(map(repr, short.collect()))
     assert expected == sorted(map(repr, mixed.collect())) == sorted(map(repr, spread.collect()))
+
+
+def test_history_keeps_the_preferred_row_of_each_time(spark):
+    rng = random.Random(5)
+    # Null keys and times, ids that repeat, and whole rows that come twice.
+    rows = [(rng.choice(["a", "a", "b", "", None]), rng.choice([None, *range(40)]), rng.randrange(4), rng.choice([None, "x", "y"])) for _ in range(300)]
+    rows += rows[:50]
+    smallest_null = lambda value: (value is not None, value or 0)
+    best = {}
+    for k, at, uid, v in rows:
+        best[k, at] = max(best.get((k, at), (-1, None)), (uid, v), key=lambda r: (r[0], r[1] or ""))
+    expected = []
+    for key in {k for k, _ in best}:
+        times = sorted((at for k, at in best if k == key), key=smallest_null)
+        starts = [at for i, at in enumerate(times) if i == 0 or best[key, times[i - 1]][1] != best[key, at][1]]
+        expected += [(key, best[key, at][1], at, end, end is None) for at, end in zip(starts, [*starts[1:], None], strict=True)]
+    df = spark.createDataFrame(rows, "k string, at int, uid int, v string").repartition(5)
+    for long_history in (1000, 100, 0):
+        found = version_history(df, ["k"], "at", ["v"], "test_history", long_history, prefer=("uid",))
+        assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+
+
+def test_user_history_reads_the_dimension_itself_and_shuffles_it_once(spark, scratch):
+    columns = ["user_id long", *(f"{f.name} {f.dataType.simpleString()}" for f in S.USER_DIMENSION_SCHEMA.fields)]
+    spark.createDataFrame([(None,) * len(columns)], ", ".join(columns)).write.parquet(f"{scratch}/dimension")
+    dimension = spark.read.parquet(f"{scratch}/dimension")
+    found = user_dimension_history(dimension)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.inputFiles() == dimension.inputFiles()
